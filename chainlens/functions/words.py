@@ -106,24 +106,32 @@ def _recombine(limbs: list[pd.Series], negatives: pd.Series | None) -> pd.Series
     return pd.Series(out, dtype=object)
 
 
-@pandas_udf("string")
 def _recombine_unsigned(l0: pd.Series, l1: pd.Series, l2: pd.Series, l3: pd.Series,
                         l4: pd.Series, l5: pd.Series, l6: pd.Series, l7: pd.Series) -> pd.Series:
     return _recombine([l0, l1, l2, l3, l4, l5, l6, l7], None)
 
 
-@pandas_udf("string")
 def _recombine_signed(l0: pd.Series, l1: pd.Series, l2: pd.Series, l3: pd.Series,
                       l4: pd.Series, l5: pd.Series, l6: pd.Series, l7: pd.Series, neg: pd.Series) -> pd.Series:
     return _recombine([l0, l1, l2, l3, l4, l5, l6, l7], neg)
 
 
+_UDFS: dict[bool, object] = {}
+
+
+def _recombiner(signed: bool):
+    """The pandas UDF (built on first use, once a session exists)."""
+    if signed not in _UDFS:
+        _UDFS[signed] = pandas_udf(_recombine_signed if signed else _recombine_unsigned, "string")
+    return _UDFS[signed]
+
+
 def recombine_limbs(prefix: str = "_limb", signed: bool = False) -> Column:
     """Exact base-10 text of a limb-summed value (see :func:`limb_sum_aggregates`)."""
     limbs = [F.col(f"{prefix}{i}") for i in range(8)]
     if signed:
-        return _recombine_signed(*limbs, F.col(f"{prefix}_neg"))
-    return _recombine_unsigned(*limbs)
+        return _recombiner(True)(*limbs, F.col(f"{prefix}_neg"))
+    return _recombiner(False)(*limbs)
 
 
 def sum_wide(df: DataFrame, keys: list[str], word_col: str, signed: bool = False,
