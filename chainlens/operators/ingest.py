@@ -24,7 +24,7 @@ from chainlens.operators import sinks
 from chainlens.operators.decode import decode_swaps, decode_transfers
 from chainlens.operators.sinks import BLOCK_CACHE, LEDGER, QUARANTINE, SUPERSEDED, Store, StoreTable
 from chainlens.operators.validate import matches_contract, split_valid
-from chainlens.session import ensure_checkpoint_dir
+from chainlens.session import ensure_checkpoint_dir, materialize
 
 
 def transfer_rows(decoded: DataFrame, decimals: int = 6, chain: str = "ethereum") -> DataFrame:
@@ -166,9 +166,9 @@ def prepare_batch(load: EventLoad, logs: DataFrame, headers: DataFrame, start: i
     """Decoded, timed and shaped store rows (materialised) and the quarantined selected logs."""
     ensure_checkpoint_dir(logs.sparkSession)
     good, bad = select_logs(load, logs, start, end)
-    decoded = load.decode(good).checkpoint()
+    decoded = materialize(load.decode(good), "decoded")
     n_blocks = distinct_blocks(decoded).count()
-    rows = load.shape(with_block_time(decoded, headers, n_blocks)).checkpoint()
+    rows = materialize(load.shape(with_block_time(decoded, headers, n_blocks)), "batch")
     return rows, bad
 
 
@@ -194,9 +194,10 @@ def _insert_or_lower_block(store: Store, table: StoreTable, rows: DataFrame, n:
     key = list(table.key)
     stored = store.read(table).select(*key, F.col("block_number").alias("_stored_block"))
     offered_keys = rows.select(*key)
-    present = (stored.join(F.broadcast(offered_keys), key, "left_semi") if n <= sinks.BROADCAST_KEY_LIMIT
-               else stored.join(offered_keys, key, "left_semi")).checkpoint()
-    lower = (rows.join(present, key, "inner").filter(F.col("block_number") < F.col("_stored_block"))).checkpoint()
+    present = materialize(stored.join(F.broadcast(offered_keys), key, "left_semi") if n <= sinks.BROADCAST_KEY_LIMIT
+                          else stored.join(offered_keys, key, "left_semi"), "stored-keys")
+    lower = materialize(rows.join(present, key, "inner").filter(F.col("block_number") < F.col("_stored_block")),
+                        "lower-copies")
     if lower.count() > 0:
         sinks.insert_if_absent(store, SUPERSEDED,
                                lower.select(*key, F.col("_stored_block").alias("block_number")).distinct())

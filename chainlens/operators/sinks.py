@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chainlens.session import ensure_checkpoint_dir
+from chainlens.session import ensure_checkpoint_dir, materialize
 
 # Largest number of offered keys that is broadcast to narrow the stored keys.
 BROADCAST_KEY_LIMIT = 2_000_000
@@ -168,7 +168,7 @@ def insert_if_absent(store: Store, table: StoreTable, rows: DataFrame, n_rows: i
     if store.exists(table):
         stored = store.read_raw(table).select(*key)
         present = _key_filter_for(stored, rows.select(*key), key, n_rows)
-        new = rows.join(present, key, "left_anti").checkpoint()
+        new = materialize(rows.join(present, key, "left_anti"), f"new-{table.name}")
     else:
         new = rows
     writer = new.write.mode("append")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -57,3 +57,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared root for one job run."""
     return f"{shared_root(spark)}/chainlens-runs/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared root and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    only once and stores it columnar, so later reads are vectorised.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/chainlens-tmp/{purpose}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
