@@ -90,30 +90,38 @@ def limb_sum_aggregates(word_bytes_col: Column, signed: bool = False, prefix: st
     return aggs
 
 
-def _recombine(limbs: list[pd.Series], negatives: pd.Series | None) -> pd.Series:
-    out = []
-    for row in range(len(limbs[0])):
-        values = [limbs[i].iloc[row] for i in range(8)]
-        if any(v is None or (isinstance(v, float) and pd.isna(v)) for v in values):
-            out.append(None)
-            continue
-        total = 0
-        for v in values:
-            total = (total << 32) + int(v)
-        if negatives is not None:
-            total -= int(negatives.iloc[row]) << 256
-        out.append(str(total))
-    return pd.Series(out, dtype=object)
+def _make_recombiner(signed: bool):
+    """A pandas function turning per-group limb totals into exact base-10 text.
 
+    It is built as a closure so Spark ships it to Python workers by value,
+    without needing this package installed there.
+    """
+    def recombine(*cols: pd.Series) -> pd.Series:
+        limbs, negatives = cols[:8], (cols[8] if signed else None)
+        out = []
+        for row in range(len(limbs[0])):
+            values = [limbs[i].iloc[row] for i in range(8)]
+            if any(v is None or (isinstance(v, float) and v != v) for v in values):
+                out.append(None)
+                continue
+            total = 0
+            for v in values:
+                total = (total << 32) + int(v)
+            if negatives is not None:
+                total -= int(negatives.iloc[row]) << 256
+            out.append(str(total))
+        return pd.Series(out, dtype=object)
 
-def _recombine_unsigned(l0: pd.Series, l1: pd.Series, l2: pd.Series, l3: pd.Series,
-                        l4: pd.Series, l5: pd.Series, l6: pd.Series, l7: pd.Series) -> pd.Series:
-    return _recombine([l0, l1, l2, l3, l4, l5, l6, l7], None)
-
+    if signed:
+        def recombine_signed(l0: pd.Series, l1: pd.Series, l2: pd.Series, l3: pd.Series, l4: pd.Series,
+                             l5: pd.Series, l6: pd.Series, l7: pd.Series, neg: pd.Series) -> pd.Series:
+            return recombine(l0, l1, l2, l3, l4, l5, l6, l7, neg)
+        return recombine_signed
 
-def _recombine_signed(l0: pd.Series, l1: pd.Series, l2: pd.Series, l3: pd.Series,
-                      l4: pd.Series, l5: pd.Series, l6: pd.Series, l7: pd.Series, neg: pd.Series) -> pd.Series:
-    return _recombine([l0, l1, l2, l3, l4, l5, l6, l7], neg)
+    def recombine_unsigned(l0: pd.Series, l1: pd.Series, l2: pd.Series, l3: pd.Series, l4: pd.Series,
+                           l5: pd.Series, l6: pd.Series, l7: pd.Series) -> pd.Series:
+        return recombine(l0, l1, l2, l3, l4, l5, l6, l7)
+    return recombine_unsigned
 
 
 _UDFS: dict[bool, object] = {}
@@ -122,7 +130,7 @@ _UDFS: dict[bool, object] = {}
 def _recombiner(signed: bool):
     """The pandas UDF (built on first use, once a session exists)."""
     if signed not in _UDFS:
-        _UDFS[signed] = pandas_udf(_recombine_signed if signed else _recombine_unsigned, "string")
+        _UDFS[signed] = pandas_udf(_make_recombiner(signed), "string")
     return _UDFS[signed]
 
 
