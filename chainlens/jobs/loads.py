@@ -224,3 +224,23 @@ def reconcile_swaps_to_trades(spark: SparkSession, tables_dir: str, pool: str =
     """Indexed pool swaps versus the warehouse's trades of that pool, per key."""
     t = Tables(spark, tables_dir)
     return reconcile.reconcile_swaps_to_trades(_pool_swaps(t, pool), t.dex_trades, pool)
+
+
+# ---------------------------------------------------------------------------
+# Relational export
+
+
+def export_transfers_jdbc(spark: SparkSession, tables_dir: str, url: str, table: str = "erc20_transfers",
+                          token: str = STABLE_TOKEN, properties: dict[str, str] | None = None) -> DataFrame:
+    """Offer the token's transfers (as a load with no cursor would store them) to a relational table."""
+    t = Tables(spark, tables_dir)
+    rows = ingest.store_rows(ingest.transfer_load(token), t.chain_logs, _headers(t)).drop("block_month")
+    return sinks.append_jdbc(rows, url, table, properties=properties)
+
+
+def export_swaps_jdbc(spark: SparkSession, tables_dir: str, url: str, table: str = "uniswap_v3_swaps",
+                      pool: str = STABLE_WRAPPED_POOL, properties: dict[str, str] | None = None) -> DataFrame:
+    """Offer the pool's swaps (as a load with no cursor would store them) to a relational table."""
+    t = Tables(spark, tables_dir)
+    rows = ingest.store_rows(ingest.swap_load(pool), t.chain_logs, _headers(t)).drop("block_month")
+    return sinks.append_jdbc(rows, url, table, properties=properties)

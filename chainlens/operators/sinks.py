@@ -176,3 +176,31 @@ def insert_if_absent(store: Store, table: StoreTable, rows: DataFrame, n_rows: i
         writer = writer.partitionBy(*table.partition_by)
     writer.parquet(store.path(table))
     return new
+
+
+def append_jdbc(rows: DataFrame, url: str, table: str, key: tuple[str, ...] = ("tx_hash", "log_index"),
+                page_rows: int = 5000, properties: dict[str, str] | None = None) -> DataFrame:
+    """Insert-if-absent into a relational table, in pages of ``page_rows``; returns the rows added.
+
+    The target should carry a unique constraint on ``key``; stored keys are
+    read back (key columns only), offered rows whose key is stored are
+    skipped, and the rest are appended with JDBC batches of ``page_rows``.
+    Wide values travel as their 32-byte words alongside the decimals.
+    ``rows`` must hold one row per key.
+    """
+    spark = rows.sparkSession
+    props = dict(properties or {})
+    cols = ", ".join(key)
+    try:
+        stored = spark.read.jdbc(url, f"(SELECT {cols} FROM {table}) stored_keys", properties=props)
+        stored.schema  # resolves the table; a missing table raises here
+    except Exception:
+        stored = None
+    if stored is not None:
+        offered = rows.select(*key)
+        n = rows.count()
+        present = (stored.join(F.broadcast(offered), list(key), "left_semi") if n <= BROADCAST_KEY_LIMIT
+                   else stored.join(offered, list(key), "left_semi"))
+        rows = materialize(rows.join(present, list(key), "left_anti"), f"jdbc-{table}")
+    rows.write.jdbc(url, table, mode="append", properties={**props, "batchsize": str(page_rows)})
+    return rows
