@@ -17,7 +17,7 @@ from chainlens.operators import decode as decode_ops
 from chainlens.operators import ingest, sinks, validate
 from chainlens.operators.sinks import Store
 from chainlens.plans import loads, pools, reconcile
-from chainlens.session import new_run_dir
+from chainlens.session import materialize, new_run_dir
 from chainlens.sources import headers as header_src
 from chainlens.sources.tables import Tables
 
@@ -49,9 +49,9 @@ def scan_logs(spark: SparkSession, tables_dir: str, address: str = STABLE_TOKEN,
 def quarantine_bad_logs(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Write every malformed raw log with its first failure reason to a quarantine table."""
     store = _store(spark, "quarantine", store_root)
-    bad = validate.quarantine_bad_logs(Tables(spark, tables_dir).chain_logs)
+    bad = materialize(validate.quarantine_bad_logs(Tables(spark, tables_dir).chain_logs), "quarantine-report")
     sinks.insert_if_absent(store, sinks.QUARANTINE, bad.dropDuplicates(list(sinks.QUARANTINE.key)))
-    # Repeated malformed rows are all reported, so the report is the validation itself.
+    # The report lists every failing row, repeats included; the table keeps each distinct row once.
     return bad
 
 

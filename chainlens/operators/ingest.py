@@ -23,7 +23,7 @@ from chainlens.functions.hexcodec import hex_to_long
 from chainlens.operators import sinks
 from chainlens.operators.decode import decode_swaps, decode_transfers
 from chainlens.operators.sinks import BLOCK_CACHE, LEDGER, QUARANTINE, SUPERSEDED, Store, StoreTable
-from chainlens.operators.validate import matches_contract, split_valid
+from chainlens.operators.validate import matches_contract, normalized_columns, split_valid, with_reason
 from chainlens.session import ensure_checkpoint_dir, materialize
 
 
@@ -163,12 +163,18 @@ def store_rows(load: EventLoad, logs: DataFrame, headers: DataFrame, start: int
 
 
 def prepare_batch(load: EventLoad, logs: DataFrame, headers: DataFrame, start: int | None, end: int | None):
-    """Decoded, timed and shaped store rows (materialised) and the quarantined selected logs."""
+    """Decoded, timed and shaped store rows and the quarantined selected logs (both materialised).
+
+    The raw logs are scanned once: the selected logs, with their validation
+    reason, are written to a table that both the decoder and the quarantine read.
+    """
     ensure_checkpoint_dir(logs.sparkSession)
-    good, bad = select_logs(load, logs, start, end)
-    decoded = materialize(load.decode(good), "decoded")
-    n_blocks = distinct_blocks(decoded).count()
-    rows = materialize(load.shape(with_block_time(decoded, headers, n_blocks)), "batch")
+    selected = pending_logs(logs.filter(matches_contract(load.address, load.topic0)), start, end)
+    checked = materialize(with_reason(selected), "selected-logs")
+    good = checked.filter(F.col("reason").isNull()).drop("reason").withColumns(normalized_columns())
+    bad = checked.filter(F.col("reason").isNotNull())
+    n_blocks = good.select("block").distinct().count()
+    rows = materialize(load.shape(with_block_time(load.decode(good), headers, n_blocks)), "batch")
     return rows, bad
 
 

@@ -93,6 +93,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+# Tables whose rows carry heavy per-row parsing (regular expressions, JSON).
+PARSE_HEAVY = ("chain_logs", "header_batches")
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster's cores over all of them.
+
+    A large table already splits into many scan tasks, so this only changes
+    small inputs (such as a file with a single row group), where it lets
+    parsing run on every core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 class Tables:
     """The input tables of one folder, read lazily with explicit schemas."""
 
@@ -102,5 +119,6 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
+            df = read_table(self.spark, self.root, name)
+            return spread_over_cores(df) if name in PARSE_HEAVY else df
         raise AttributeError(name)
