@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.constants import (STABLE_TOKEN, STABLE_WRAPPED_POOL, SWAP_TOPIC, SWAPS_LOAD, TRANSFER_TOPIC,
-                                 TRANSFERS_LOAD)
+from chainlens.constants import STABLE_TOKEN, STABLE_WRAPPED_POOL, TRANSFER_TOPIC, TRANSFERS_LOAD
 from chainlens.functions.hexcodec import hex_to_long
 from chainlens.operators import decode as decode_ops
 from chainlens.operators import ingest, sinks, validate

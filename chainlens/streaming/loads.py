@@ -25,6 +25,7 @@ from chainlens.operators.sinks import BLOCK_CACHE, Store
 from chainlens.plans.common import strict_amount
 from chainlens.plans.pools import pool_flows
 from chainlens.sources.headers import block_times
+from chainlens.sources.tables import spread_over_cores
 from chainlens.session import materialize
 
 
@@ -45,7 +46,7 @@ def stream_load(log_stream: DataFrame, headers, store: Store, load: EventLoad, c
 
     def process(batch: DataFrame, batch_id: int) -> None:
         block_headers = headers() if callable(headers) else headers
-        rows, bad = prepare_batch(load, batch, block_headers, None, None)
+        rows, bad = prepare_batch(load, spread_over_cores(batch), block_headers, None, None)
         before = None
         if after_batch is not None:
             before = _stored_copies(store, load.table, rows)
@@ -67,7 +68,7 @@ def stream_block_times(header_stream: DataFrame, store: Store, checkpoint: str,
     """Maintain ``block_cache`` from header responses arriving as a stream (insert-if-absent)."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        sinks.insert_if_absent(store, BLOCK_CACHE, block_times(batch))
+        sinks.insert_if_absent(store, BLOCK_CACHE, block_times(spread_over_cores(batch)))
 
     return _start(header_stream, process, checkpoint, available_now, "block-times")
 

@@ -6,7 +6,6 @@ import io
 import pytest
 
 from chainlens.jobs import dashboards, loads
-from tests import support
 
 
 def plan_text(df) -> str:
