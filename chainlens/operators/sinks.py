@@ -114,11 +114,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class Store:
-    """A folder of insert-if-absent Parquet tables shared by the loads."""
+    """A folder of insert-if-absent Parquet tables shared by the loads.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``key_months_margin`` (off by default) limits the key check of
+    month-partitioned tables to the months of the offered rows, widened by
+    that many months on each side, so an incremental run scans a few month
+    partitions instead of every stored key. Leave it off when a log key can
+    reappear in a block months away from its first copy.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key_months_margin: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.key_months_margin = key_months_margin
 
     def path(self, table: StoreTable) -> str:
         return f"{self.root}/{table.name}"
@@ -166,7 +174,12 @@ def insert_if_absent(store: Store, table: StoreTable, rows: DataFrame, n_rows: i
     if n_rows == 0:
         return spark.createDataFrame([], table.schema)
     if store.exists(table):
-        stored = store.read_raw(table).select(*key)
+        stored = store.read_raw(table)
+        if store.key_months_margin is not None and "block_month" in table.partition_by:
+            lo, hi = rows.agg(F.min("block_month"), F.max("block_month")).first()
+            stored = stored.filter(F.col("block_month").between(
+                F.add_months(F.lit(lo), -store.key_months_margin), F.add_months(F.lit(hi), store.key_months_margin)))
+        stored = stored.select(*key)
         present = _key_filter_for(stored, rows.select(*key), key, n_rows)
         new = materialize(rows.join(present, key, "left_anti"), f"new-{table.name}")
     else:

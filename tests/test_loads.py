@@ -119,3 +119,13 @@ def test_quarantine_is_written(spark, tables):
     stored = store.read(sinks.QUARANTINE)
     assert stored.count() == result.quarantined.count()
     assert stored.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_month_margin_limits_the_key_scan_but_not_the_result(spark, tables):
+    headers = block_times(tables.header_batches)
+    narrow = Store(spark, tempfile.mkdtemp(prefix="chainlens-store-"), key_months_margin=1)
+    wide = fresh_store(spark)
+    for store in (narrow, wide):
+        ingest.ingest_transfers(store, tables.chain_logs, headers, STABLE_TOKEN)
+        ingest.ingest_transfers(store, tables.chain_logs, headers, STABLE_TOKEN)
+    assert rows_of(narrow.read(sinks.TRANSFERS)) == rows_of(wide.read(sinks.TRANSFERS))
