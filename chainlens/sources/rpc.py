@@ -2,8 +2,8 @@
 
 Both send requests from Spark tasks. The log reader splits the block span
 into fixed-size request ranges and gives each input partition a run of
-them; every task paces its own requests, so the request rate is at most
-``partitions / pace_seconds``. HTTP 429 answers are retried a bounded
+them (or takes a table of ranges to ask for); every task paces its own
+requests, so the request rate is at most ``partitions / pace_seconds``. HTTP 429 answers are retried a bounded
 number of times with backoff; any other error fails the task. The header
 fetcher posts batches of up to 100 ``eth_getBlockByNumber`` calls and emits
 the raw responses, which :func:`chainlens.sources.headers.parse_block_headers`
@@ -30,6 +30,7 @@ import urllib.request
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 LOG_SCHEMA = ("address string, topics array<string>, data string, block_number string, tx_hash string, "
@@ -104,8 +105,32 @@ class _Paced:
 
 
 class RangeRun(InputPartition):
-    def __init__(self, ranges):
-        self.ranges = ranges
+    """Request ranges ``first`` to ``last - 1`` (by index) of the reader's block span."""
+
+    def __init__(self, first: int, last: int):
+        self.first, self.last = first, last
+
+
+def _range_params(o: dict) -> tuple[int, int, int, int]:
+    size = int(o.get("chunk", 10))
+    return int(o["from_block"]), int(o["to_block"]), size, int(o["stride"]) if "stride" in o else size
+
+
+def _fetch_ranges(client: "_Paced", address: str, topic0: str, ranges):
+    """Raw log rows of each inclusive block range, one request per range."""
+    for start, end in ranges:
+        answer = client.call(logs_request(address, topic0, start, end))
+        if "error" in answer:
+            raise RpcError(f"eth_getLogs {start}-{end}: {answer['error']}")
+        fetched = _dt.datetime.now(_dt.timezone.utc)
+        for log in answer.get("result") or []:
+            yield (log.get("address"), log.get("topics"), log.get("data"), log.get("blockNumber"),
+                   log.get("transactionHash"), log.get("logIndex"), fetched)
+
+
+def _client(o: dict) -> "_Paced":
+    return _Paced(o["endpoint"], float(o.get("pace_seconds", 0.1)), int(o.get("max_retries", 5)),
+                  float(o.get("backoff_seconds", 2.0)), float(o.get("timeout_seconds", 30)))
 
 
 class RpcLogsReader(DataSourceReader):
@@ -113,25 +138,18 @@ class RpcLogsReader(DataSourceReader):
         self.o = options
 
     def partitions(self):
-        o = self.o
-        ranges = request_ranges(int(o["from_block"]), int(o["to_block"]), int(o.get("chunk", 10)),
-                                int(o["stride"]) if "stride" in o else None)
-        n = max(1, min(int(o.get("partitions", 1)), len(ranges) or 1))
-        step = -(-len(ranges) // n) if ranges else 1
-        return [RangeRun(ranges[i:i + step]) for i in range(0, len(ranges), step)] or [RangeRun([])]
+        # Partitions carry index bounds only, so a long span costs the driver O(partitions).
+        start, end, _, stride = _range_params(self.o)
+        n_ranges = len(range(start, end + 1, stride))
+        n = max(1, min(int(self.o.get("partitions", 1)), n_ranges))
+        step = -(-n_ranges // n) if n_ranges else 1
+        return [RangeRun(i, min(i + step, n_ranges)) for i in range(0, n_ranges, step)] or [RangeRun(0, 0)]
 
     def read(self, partition):
-        o = self.o
-        client = _Paced(o["endpoint"], float(o.get("pace_seconds", 0.1)), int(o.get("max_retries", 5)),
-                        float(o.get("backoff_seconds", 2.0)), float(o.get("timeout_seconds", 30)))
-        for start, end in partition.ranges:
-            answer = client.call(logs_request(o["address"], o["topic0"], start, end))
-            if "error" in answer:
-                raise RpcError(f"eth_getLogs {start}-{end}: {answer['error']}")
-            fetched = _dt.datetime.now(_dt.timezone.utc)
-            for log in answer.get("result") or []:
-                yield (log.get("address"), log.get("topics"), log.get("data"), log.get("blockNumber"),
-                       log.get("transactionHash"), log.get("logIndex"), fetched)
+        start, end, size, stride = _range_params(self.o)
+        ranges = ((s, min(s + size - 1, end))
+                  for s in (start + k * stride for k in range(partition.first, partition.last)))
+        yield from _fetch_ranges(_client(self.o), self.o["address"], self.o["topic0"], ranges)
 
 
 class RpcLogsDataSource(DataSource):
@@ -167,30 +185,54 @@ def rpc_logs(spark: SparkSession, endpoint: str, address: str, topic0: str, from
     return reader.load()
 
 
-def rpc_block_headers(blocks: DataFrame, endpoint: str, batch_size: int = 100, partitions: int | None = None,
-                      timeout_seconds: float = 30.0, block_col: str = "block_number") -> DataFrame:
+def rpc_logs_for_ranges(ranges: DataFrame, endpoint: str, address: str, topic0: str,
+                        pace_seconds: float = 0.1, max_retries: int = 5, backoff_seconds: float = 2.0,
+                        timeout_seconds: float = 30.0) -> DataFrame:
+    """Logs of one contract and event for a table of inclusive ``(from_block, to_block)`` ranges.
+
+    Use it when the ranges worth asking for are known from data (gaps found in
+    the ledger, blocks known to hold activity) rather than one long span. The
+    ranges are spread over the table's partitions; each task paces its own
+    requests, so repartition the table to set the request rate.
+    """
+    options = {"endpoint": endpoint, "pace_seconds": pace_seconds, "max_retries": max_retries,
+               "backoff_seconds": backoff_seconds, "timeout_seconds": timeout_seconds}
+    columns = [c.split(" ")[0] for c in LOG_SCHEMA.split(", ")]
+
+    def fetch(frames):
+        import pandas as pd
+        client = _client(options)
+        for frame in frames:
+            spans = zip(frame["from_block"].astype("int64").tolist(), frame["to_block"].astype("int64").tolist())
+            rows = list(_fetch_ranges(client, address, topic0, spans))
+            yield pd.DataFrame(rows, columns=columns)
+
+    return ranges.select("from_block", "to_block").mapInPandas(fetch, LOG_SCHEMA)
+
+
+def rpc_block_headers(blocks: DataFrame, endpoint: str, batch_size: int = 100, timeout_seconds: float = 30.0,
+                      block_col: str = "block_number") -> DataFrame:
     """Raw header batch responses for a table of block numbers; an HTTP error fails the job.
 
-    Blocks are deduplicated and range-partitioned, then each task posts
-    batches of ``batch_size`` consecutive blocks.
+    Blocks are grouped by ``block // batch_size``, so a batch holds at most
+    ``batch_size`` consecutive numbers whatever the partitioning, and each group
+    is one request. The grouping is one shuffle with map-side combining, and no
+    group can grow past ``batch_size`` entries, however skewed the input.
     """
-    wanted = blocks.select(block_col).distinct()
-    if partitions:
-        wanted = wanted.repartitionByRange(partitions, block_col)
-    else:
-        wanted = wanted.sortWithinPartitions(block_col)
+    batches = (blocks.select(F.col(block_col).cast("long").alias("b")).where(F.col("b").isNotNull())
+               .groupBy(F.floor(F.col("b") / batch_size).alias("batch"))
+               .agg(F.array_sort(F.collect_set("b")).alias("blocks")))
 
     def fetch(frames):
         import pandas as pd
         for frame in frames:
-            numbers = sorted(int(b) for b in frame[block_col].tolist())
             rows = []
-            for i in range(0, len(numbers), batch_size):
-                batch = numbers[i:i + batch_size]
+            for numbers in frame["blocks"]:
+                batch = [int(b) for b in numbers]
                 status, body = post(endpoint, headers_request(batch), timeout_seconds)
                 if status != 200:
                     raise RpcError(f"HTTP {status} from {endpoint} for blocks {batch[0]}-{batch[-1]}")
                 rows.append((batch[0], _dt.datetime.now(_dt.timezone.utc), body))
             yield pd.DataFrame(rows, columns=["batch_id", "requested_at", "response"])
 
-    return wanted.mapInPandas(fetch, HEADER_BATCH_SCHEMA)
+    return batches.select("blocks").mapInPandas(fetch, HEADER_BATCH_SCHEMA)

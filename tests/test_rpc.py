@@ -41,6 +41,32 @@ def test_logs_are_read_range_by_range(spark):
     assert df.columns == ["address", "topics", "data", "block_number", "tx_hash", "log_index", "fetched_at"]
 
 
+def test_strided_ranges_split_over_partitions_ask_each_range_once(spark):
+    folder = tempfile.mkdtemp(prefix="chainlens-replay-")
+    ranges = rpc.request_ranges(100, 140, 10, 9)
+    for i, (start, end) in enumerate(ranges):
+        record(folder, rpc.logs_request(TOKEN, TRANSFER_TOPIC, start, end),
+               {"jsonrpc": "2.0", "id": 1, "result": [fake_log(start, i)]})
+    for partitions in (1, 2, 3, 7):
+        df = rpc.rpc_logs(spark, "replay://" + folder, TOKEN, TRANSFER_TOPIC, 100, 140, stride=9,
+                          partitions=partitions, pace_seconds=0)
+        assert sorted((int(r["block_number"], 16), int(r["log_index"], 16)) for r in df.collect()) == \
+            [(start, i) for i, (start, _) in enumerate(ranges)]
+
+
+def test_logs_for_a_table_of_ranges(spark):
+    folder = tempfile.mkdtemp(prefix="chainlens-replay-")
+    wanted = [(200, 209), (350, 359), (900, 904)]
+    for start, end in wanted:
+        record(folder, rpc.logs_request(TOKEN, TRANSFER_TOPIC, start, end),
+               {"jsonrpc": "2.0", "id": 1, "result": [fake_log(start, 0), fake_log(end, 1)]})
+    record(folder, rpc.logs_request(TOKEN, TRANSFER_TOPIC, 500, 509), {"jsonrpc": "2.0", "id": 1, "result": []})
+    table = spark.createDataFrame(wanted + [(500, 509)], "from_block long, to_block long").repartition(3)
+    df = rpc.rpc_logs_for_ranges(table, "replay://" + folder, TOKEN, TRANSFER_TOPIC, pace_seconds=0)
+    assert sorted(int(r["block_number"], 16) for r in df.collect()) == [200, 209, 350, 359, 900, 904]
+    assert df.columns == ["address", "topics", "data", "block_number", "tx_hash", "log_index", "fetched_at"]
+
+
 def test_log_errors_fail(spark):
     folder = tempfile.mkdtemp(prefix="chainlens-replay-")
     record(folder, rpc.logs_request(TOKEN, TRANSFER_TOPIC, 0, 9), {"error": "busy"}, status=500)
@@ -59,11 +85,12 @@ def test_headers_in_batches(spark):
         items[0] = {"jsonrpc": "2.0", "id": batch[0], "result": None}
         record(folder, rpc.headers_request(batch), items)
     wanted = spark.createDataFrame([(b,) for b in blocks + blocks[:5]], "block_number long")
-    responses = rpc.rpc_block_headers(wanted.coalesce(1), "replay://" + folder)
-    assert responses.count() == 2
-    parsed = parse_block_headers(responses)
-    assert parsed.count() == len(blocks) - 2
-    assert parsed.filter("base_fee_per_gas IS NOT NULL").count() == 0
+    for layout in (wanted.coalesce(1), wanted.repartition(5)):
+        responses = rpc.rpc_block_headers(layout, "replay://" + folder)
+        assert sorted(r["batch_id"] for r in responses.collect()) == [1000, 1100]
+        parsed = parse_block_headers(responses)
+        assert parsed.count() == len(blocks) - 2
+        assert parsed.filter("base_fee_per_gas IS NOT NULL").count() == 0
 
 
 def test_header_http_error_fails(spark):
