@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chainlens.constants import ZERO_ADDRESS
 from chainlens.functions.calendar import utc_day
 from chainlens.functions.hexcodec import literal_bytes
-from chainlens.plans.common import TRANSFER_ROW_KEY, distinct_rows, negate, token_rows, zero_decimal
+from chainlens.plans.common import TRANSFER_ROW_KEY, checked_sum, distinct_rows, negate, token_rows, zero_decimal
 
 
 def _movements(transfers: DataFrame, token: str | None = None) -> DataFrame:
@@ -33,7 +33,7 @@ def _movements(transfers: DataFrame, token: str | None = None) -> DataFrame:
 def token_balances(transfers: DataFrame) -> DataFrame:
     """Net balance change (received minus sent) of every address in every token."""
     return (_movements(transfers).groupBy("blockchain", "token_address", "address")
-            .agg(F.sum("delta").cast("decimal(38,0)").alias("balance_raw"),
+            .agg(checked_sum(F.col("delta")).alias("balance_raw"),
                  F.sum("is_in").cast("long").alias("transfers_in"),
                  F.sum("is_out").cast("long").alias("transfers_out")))
 
@@ -41,10 +41,10 @@ def token_balances(transfers: DataFrame) -> DataFrame:
 def daily_balance_snapshots(transfers: DataFrame, token: str | None = None) -> DataFrame:
     """End-of-day running balance of each address on each day it moved the token."""
     daily = (_movements(transfers, token).groupBy("blockchain", "token_address", "address", "day")
-             .agg(F.sum("delta").cast("decimal(38,0)").alias("net_change")))
+             .agg(checked_sum(F.col("delta")).alias("net_change")))
     w = (Window.partitionBy("blockchain", "token_address", "address").orderBy("day")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return daily.withColumn("balance_end", F.sum("net_change").over(w).cast("decimal(38,0)"))
+    return daily.withColumn("balance_end", checked_sum(F.col("net_change"), w))
 
 
 def holder_counts_daily(transfers: DataFrame) -> DataFrame:
@@ -78,11 +78,11 @@ def token_supply_daily(transfers: DataFrame) -> DataFrame:
         F.col("amount_raw").isNotNull() & ((F.col("from_address") == zero) | (F.col("to_address") == zero)))
     daily = (rows.groupBy("blockchain", F.col("contract_address").alias("token_address"),
                           utc_day(F.col("block_time")).alias("day"))
-             .agg(F.sum(F.when(F.col("from_address") == zero, F.col("amount_raw")).otherwise(zero_decimal()))
-                  .cast("decimal(38,0)").alias("minted"),
-                  F.sum(F.when(F.col("to_address") == zero, F.col("amount_raw")).otherwise(zero_decimal()))
-                  .cast("decimal(38,0)").alias("burned")))
+             .agg(checked_sum(F.when(F.col("from_address") == zero, F.col("amount_raw"))
+                              .otherwise(zero_decimal())).alias("minted"),
+                  checked_sum(F.when(F.col("to_address") == zero, F.col("amount_raw"))
+                              .otherwise(zero_decimal())).alias("burned")))
     running = (Window.partitionBy("blockchain", "token_address").orderBy("day")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (daily.withColumn("net_supply_change", (F.col("minted") - F.col("burned")).cast("decimal(38,0)"))
-            .withColumn("cumulative_supply_change", F.sum("net_supply_change").over(running).cast("decimal(38,0)")))
+            .withColumn("cumulative_supply_change", checked_sum(F.col("net_supply_change"), running)))

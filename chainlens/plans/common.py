@@ -38,6 +38,22 @@ def strict_amount(c: Column, what: str = "amount_raw") -> Column:
     return F.coalesce(c, F.raise_error(F.lit(f"{what} is NULL: the value does not fit DECIMAL(38,0)")))
 
 
+def checked_sum(c: Column, window=None) -> Column:
+    """Exact DECIMAL(38,0) sum that fails the query when the total needs more than 38 digits.
+
+    The overflow check does not depend on ``spark.sql.ansi.enabled``: the sum is
+    taken with ``try_sum`` (NULL on overflow) and a NULL total over non-NULL
+    inputs raises. NULL inputs are skipped; all-NULL input gives NULL. Pass a
+    window spec for running sums.
+    """
+    total, seen = F.try_sum(c), F.count(c)
+    if window is not None:
+        total, seen = total.over(window), seen.over(window)
+    return F.when(total.isNull() & (seen > 0),
+                  F.raise_error(F.lit("a sum needs more than 38 digits; it does not fit DECIMAL(38,0)"))
+                  ).otherwise(total).cast("decimal(38,0)")
+
+
 def zero_decimal() -> Column:
     return F.lit(0).cast("decimal(38,0)")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainlens.constants import MAINNET_USDC
 from chainlens.functions.calendar import utc_day
-from chainlens.plans.common import TRANSFER_ROW_KEY, distinct_rows, token_rows, zero_decimal
+from chainlens.plans.common import TRANSFER_ROW_KEY, checked_sum, distinct_rows, token_rows, zero_decimal
 
 
 def normalized_owner(c: Column) -> Column:
@@ -35,7 +35,7 @@ def owner_daily_netflow(transfers: DataFrame, owners: DataFrame, token: str = MA
     pairs = (distinct_rows(token_rows(transfers, token, chain), TRANSFER_ROW_KEY)
              .filter(F.col("amount_raw").isNotNull())
              .groupBy(utc_day(F.col("block_time")).alias("day"), "from_address", "to_address")
-             .agg(F.sum("amount_raw").alias("amount")))
+             .agg(checked_sum(F.col("amount_raw")).alias("amount")))
     out_side = pairs.join(owner_map.withColumnRenamed("address", "from_address"), "from_address").select(
         "day", "from_address", "to_address", "amount", "owner", F.lit(0).alias("is_in"), F.lit(1).alias("is_out"))
     in_side = pairs.join(owner_map.withColumnRenamed("address", "to_address"), "to_address").select(
@@ -45,8 +45,7 @@ def owner_daily_netflow(transfers: DataFrame, owners: DataFrame, token: str = MA
              .agg(F.max("is_in").alias("is_in"), F.max("is_out").alias("is_out"), F.first("amount").alias("amount"))
              .filter(F.col("is_in") != F.col("is_out")))
     flows = (sides.groupBy("day", "owner")
-             .agg(F.sum(F.when(F.col("is_in") == 1, F.col("amount")).otherwise(zero_decimal()))
-                  .cast("decimal(38,0)").alias("inflow"),
-                  F.sum(F.when(F.col("is_out") == 1, F.col("amount")).otherwise(zero_decimal()))
-                  .cast("decimal(38,0)").alias("outflow")))
+             .agg(checked_sum(F.when(F.col("is_in") == 1, F.col("amount")).otherwise(zero_decimal())).alias("inflow"),
+                  checked_sum(F.when(F.col("is_out") == 1, F.col("amount")).otherwise(zero_decimal()))
+                  .alias("outflow")))
     return flows.withColumn("netflow", (F.col("inflow") - F.col("outflow")).cast("decimal(38,0)"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chainlens.functions.calendar import utc_day, utc_hour
 from chainlens.functions.hexcodec import literal_bytes
 from chainlens.functions.words import recombine_limbs, limb_sum_aggregates
-from chainlens.plans.common import negate, strict_amount, zero_decimal
+from chainlens.plans.common import checked_sum, negate, strict_amount, zero_decimal
 
 
 def exact_token_volume(transfers: DataFrame) -> DataFrame:
@@ -23,10 +23,10 @@ def _flow_aggregates(amount0: Column, amount1: Column) -> list[Column]:
     a1 = strict_amount(amount1, "amount1_raw")
 
     def pos(a):
-        return F.sum(F.when(a > 0, a).otherwise(zero_decimal())).cast("decimal(38,0)")
+        return checked_sum(F.when(a > 0, a).otherwise(zero_decimal()))
 
     def neg(a):
-        return F.sum(F.when(a < 0, negate(a)).otherwise(zero_decimal())).cast("decimal(38,0)")
+        return checked_sum(F.when(a < 0, negate(a)).otherwise(zero_decimal()))
 
     return [pos(a0).alias("amount0_in"), neg(a0).alias("amount0_out"),
             pos(a1).alias("amount1_in"), neg(a1).alias("amount1_out")]

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from chainlens.constants import MAINNET_USDC
 from chainlens.functions.calendar import as_date, utc_day, week_start
-from chainlens.plans.common import (TRANSFER_ROW_KEY, distinct_rows, since_filter, strict_amount, token_rows)
+from chainlens.plans.common import (TRANSFER_ROW_KEY, checked_sum, distinct_rows, since_filter, strict_amount,
+                                    token_rows)
 
 
 def daily_transfer_volume(transfers: DataFrame, token: str = MAINNET_USDC, chain: str = "ethereum",
@@ -24,7 +25,7 @@ def daily_transfer_volume(transfers: DataFrame, token: str = MAINNET_USDC, chain
     """
     rows = token_rows(transfers, token, chain).filter(F.col("block_month") >= F.lit(as_date(from_month)))
     return (rows.groupBy(utc_day(F.col("block_time")).alias("day"))
-            .agg(F.sum(strict_amount(F.col("amount_raw"))).alias("volume_usdc"))
+            .agg(checked_sum(strict_amount(F.col("amount_raw"))).alias("volume_usdc"))
             .orderBy(F.col("day").desc()).limit(limit))
 
 
@@ -33,7 +34,7 @@ def top_senders(transfers: DataFrame, token: str = MAINNET_USDC, chain: str = "e
     """Senders of one token since a date by total sent; ``tx_count`` counts rows, repeats included."""
     rows = token_rows(transfers, token, chain).filter(since_filter(since))
     return (rows.groupBy(F.col("from_address").alias("sender"))
-            .agg(F.count(F.lit(1)).alias("tx_count"), F.sum(strict_amount(F.col("amount_raw"))).alias("total_sent"))
+            .agg(F.count(F.lit(1)).alias("tx_count"), checked_sum(strict_amount(F.col("amount_raw"))).alias("total_sent"))
             .orderBy(F.col("total_sent").desc(), F.col("sender").asc()).limit(limit))
 
 
@@ -43,7 +44,7 @@ def top_recipients(transfers: DataFrame, token: str = MAINNET_USDC, chain: str =
     rows = token_rows(transfers, token, chain).filter(since_filter(since))
     return (rows.groupBy(F.col("to_address").alias("recipient"))
             .agg(F.count(F.lit(1)).alias("tx_count"),
-                 F.sum(strict_amount(F.col("amount_raw"))).alias("total_received"))
+                 checked_sum(strict_amount(F.col("amount_raw"))).alias("total_received"))
             .orderBy(F.col("total_received").desc(), F.col("recipient").asc()).limit(limit))
 
 
@@ -109,7 +110,7 @@ def counterparty_pairs(transfers: DataFrame, token: str = MAINNET_USDC, chain: s
     """Most frequent ordered sender-recipient pairs since a date, with the amount moved."""
     rows = distinct_rows(token_rows(transfers, token, chain).filter(since_filter(since)), TRANSFER_ROW_KEY)
     return (rows.groupBy("from_address", "to_address")
-            .agg(F.count(F.lit(1)).alias("transfers"), F.sum("amount_raw").alias("total_raw"))
+            .agg(F.count(F.lit(1)).alias("transfers"), checked_sum(F.col("amount_raw")).alias("total_raw"))
             .orderBy(F.col("transfers").desc(), F.col("total_raw").desc_nulls_last(),
                      F.col("from_address").asc(), F.col("to_address").asc())
             .limit(limit))
@@ -128,7 +129,7 @@ def daily_token_volume(transfers: DataFrame) -> DataFrame:
     return (rows.groupBy("blockchain", F.col("contract_address").alias("token_address"),
                          utc_day(F.col("block_time")).alias("day"))
             .agg(F.count(F.lit(1)).alias("transfers"), F.count_distinct("from_address").alias("distinct_senders"),
-                 F.sum("amount_raw").alias("volume_raw")))
+                 checked_sum(F.col("amount_raw")).alias("volume_raw")))
 
 
 def daily_transfer_tx_counts(transfers: DataFrame, token: str | None = None, chain: str = "ethereum") -> DataFrame:

@@ -22,7 +22,7 @@ from chainlens.functions.calendar import utc_day
 from chainlens.operators import sinks
 from chainlens.operators.ingest import EventLoad, prepare_batch, write_batch
 from chainlens.operators.sinks import BLOCK_CACHE, Store
-from chainlens.plans.common import strict_amount
+from chainlens.plans.common import checked_sum, strict_amount
 from chainlens.plans.pools import pool_flows
 from chainlens.sources.headers import block_times
 from chainlens.sources.tables import spread_over_cores
@@ -113,7 +113,7 @@ def daily_transfer_aggregate(rows: DataFrame) -> DataFrame:
     """Transfers and raw volume per UTC day (an amount of 10^38 or more fails)."""
     day = utc_day(F.col("block_time"))
     return (rows.groupBy(day.alias("day"))
-            .agg(F.count(F.lit(1)).alias("transfers"), F.sum(strict_amount(F.col("amount_raw"))).alias("volume_raw"))
+            .agg(F.count(F.lit(1)).alias("transfers"), checked_sum(strict_amount(F.col("amount_raw"))).alias("volume_raw"))
             .withColumn("bucket_day", F.col("day")))
 
 

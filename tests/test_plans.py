@@ -37,3 +37,24 @@ def test_token_filter_and_pruning_reach_the_scan(spark, sf001):
 def test_month_bound_is_pushed_for_trades(spark, sf001):
     text = plan_text(dashboards.daily_pair_volume(spark, sf001))
     assert "GreaterThanOrEqual(block_month,2025-12-01)" in text
+
+
+def test_checked_sum_fails_on_overflow_whatever_the_ansi_setting(spark):
+    from pyspark.sql import functions as F
+
+    from chainlens.plans.common import checked_sum
+
+    big = "9" * 38
+    df = spark.createDataFrame([(1, big), (1, "1"), (2, "5"), (2, None), (3, None)], "g int, v string") \
+        .select("g", F.col("v").cast("decimal(38,0)").alias("v"))
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            ok = {r["g"]: r["s"] for r in df.filter("g > 1").groupBy("g").agg(checked_sum(F.col("v")).alias("s"))
+                  .collect()}
+            assert ok == {2: 5, 3: None}
+            with pytest.raises(Exception, match="38 digits"):
+                df.groupBy("g").agg(checked_sum(F.col("v")).alias("s")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
