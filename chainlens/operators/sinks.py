@@ -192,7 +192,8 @@ def insert_if_absent(store: Store, table: StoreTable, rows: DataFrame, n_rows: i
 
 
 def append_jdbc(rows: DataFrame, url: str, table: str, key: tuple[str, ...] = ("tx_hash", "log_index"),
-                page_rows: int = 5000, properties: dict[str, str] | None = None) -> DataFrame:
+                page_rows: int = 5000, properties: dict[str, str] | None = None,
+                key_predicates: list[str] | None = None) -> DataFrame:
     """Insert-if-absent into a relational table, in pages of ``page_rows``; returns the rows added.
 
     The target should carry a unique constraint on ``key``; stored keys are
@@ -200,12 +201,20 @@ def append_jdbc(rows: DataFrame, url: str, table: str, key: tuple[str, ...] = ("
     skipped, and the rest are appended with JDBC batches of ``page_rows``.
     Wide values travel as their 32-byte words alongside the decimals.
     ``rows`` must hold one row per key.
+
+    Without ``key_predicates`` the stored keys come through one connection.
+    For a large table pass disjoint SQL conditions that together cover every
+    row (e.g. ``block_number`` ranges); each becomes one parallel read task.
     """
     spark = rows.sparkSession
     props = dict(properties or {})
-    cols = ", ".join(key)
     try:
-        stored = spark.read.jdbc(url, f"(SELECT {cols} FROM {table}) stored_keys", properties=props)
+        # Column pruning reaches the database: only the key columns are selected.
+        if key_predicates:
+            stored = spark.read.jdbc(url, table, predicates=list(key_predicates), properties=props)
+        else:
+            stored = spark.read.jdbc(url, table, properties=props)
+        stored = stored.select(*key)
         stored.schema  # resolves the table; a missing table raises here
     except Exception:
         stored = None

@@ -4,7 +4,7 @@ Per-address features are aggregated from token transfers and DEX trades
 (all distributed group-bys); a Spark ML random forest is trained on
 labelled addresses (class-balanced weights) and scores every other active
 sender. Labelled addresses whose first byte is below a cut-off are held
-out of training so the model can be judged on them.
+out of training so the model can be scored on them.
 """
 
 from __future__ import annotations

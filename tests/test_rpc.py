@@ -67,6 +67,22 @@ def test_logs_for_a_table_of_ranges(spark):
     assert df.columns == ["address", "topics", "data", "block_number", "tx_hash", "log_index", "fetched_at"]
 
 
+def test_a_span_fetched_through_the_range_table_equals_the_data_source(spark):
+    from chainlens.operators.ingest import block_ranges
+
+    folder = tempfile.mkdtemp(prefix="chainlens-replay-")
+    for i, (start, end) in enumerate(rpc.request_ranges(1000, 1057, 10, 9)):
+        record(folder, rpc.logs_request(TOKEN, TRANSFER_TOPIC, start, end),
+               {"jsonrpc": "2.0", "id": 1, "result": [fake_log(end, i)]})
+    table = block_ranges(spark, 1000, 1057, 10, 9).repartition(4)
+    via_table = rpc.rpc_logs_for_ranges(table, "replay://" + folder, TOKEN, TRANSFER_TOPIC, pace_seconds=0)
+    via_source = rpc.rpc_logs(spark, "replay://" + folder, TOKEN, TRANSFER_TOPIC, 1000, 1057, stride=9,
+                              partitions=3, pace_seconds=0)
+    cols = ["block_number", "log_index"]
+    assert sorted(via_table.select(*cols).collect()) == sorted(via_source.select(*cols).collect())
+    assert via_table.count() == 7
+
+
 def test_log_errors_fail(spark):
     folder = tempfile.mkdtemp(prefix="chainlens-replay-")
     record(folder, rpc.logs_request(TOKEN, TRANSFER_TOPIC, 0, 9), {"error": "busy"}, status=500)
