@@ -36,12 +36,14 @@ def owner_daily_netflow(transfers: DataFrame, owners: DataFrame, token: str = MA
              .filter(F.col("amount_raw").isNotNull())
              .groupBy(utc_day(F.col("block_time")).alias("day"), "from_address", "to_address")
              .agg(checked_sum(F.col("amount_raw")).alias("amount")))
-    out_side = pairs.join(owner_map.withColumnRenamed("address", "from_address"), "from_address").select(
-        "day", "from_address", "to_address", "amount", "owner", F.lit(0).alias("is_in"), F.lit(1).alias("is_out"))
-    in_side = pairs.join(owner_map.withColumnRenamed("address", "to_address"), "to_address").select(
-        "day", "from_address", "to_address", "amount", "owner", F.lit(1).alias("is_in"), F.lit(0).alias("is_out"))
-    sides = (out_side.unionByName(in_side)
-             .groupBy("day", "from_address", "to_address", "owner")
+    # Each pair is unpivoted into its two ends, so one scan and one join match both sides to owners.
+    ends = F.array(
+        F.struct(F.col("from_address").alias("address"), F.lit(0).alias("is_in"), F.lit(1).alias("is_out")),
+        F.struct(F.col("to_address").alias("address"), F.lit(1).alias("is_in"), F.lit(0).alias("is_out")))
+    matched = (pairs.select("day", "from_address", "to_address", "amount", F.explode(ends).alias("end"))
+               .select("day", "from_address", "to_address", "amount", "end.address", "end.is_in", "end.is_out")
+               .join(owner_map, "address"))
+    sides = (matched.groupBy("day", "from_address", "to_address", "owner")
              .agg(F.max("is_in").alias("is_in"), F.max("is_out").alias("is_out"), F.first("amount").alias("amount"))
              .filter(F.col("is_in") != F.col("is_out")))
     flows = (sides.groupBy("day", "owner")
