@@ -18,7 +18,7 @@ from chainlens.plans.common import TRANSFER_ROW_KEY, checked_sum, distinct_rows,
 
 def _movements(transfers: DataFrame, token: str | None = None) -> DataFrame:
     """One credit row per recipient and one debit row per sender of each distinct row with an amount."""
-    rows = distinct_rows(token_rows(transfers, token, None), TRANSFER_ROW_KEY).filter(F.col("amount_raw").isNotNull())
+    rows = distinct_rows(token_rows(transfers, token, None).filter(F.col("amount_raw").isNotNull()), TRANSFER_ROW_KEY)
     sides = F.array(
         F.struct(F.col("to_address").alias("address"), F.col("amount_raw").alias("delta"),
                  F.lit(1).alias("is_in"), F.lit(0).alias("is_out")),
@@ -74,8 +74,10 @@ def holder_counts_daily(transfers: DataFrame) -> DataFrame:
 def token_supply_daily(transfers: DataFrame) -> DataFrame:
     """Daily minted and burned amounts per token and the running net supply change."""
     zero = literal_bytes(ZERO_ADDRESS)
-    rows = distinct_rows(transfers, TRANSFER_ROW_KEY).filter(
-        F.col("amount_raw").isNotNull() & ((F.col("from_address") == zero) | (F.col("to_address") == zero)))
+    # Copies agree on every column, so mint and burn rows are picked before the deduplicating shuffle.
+    rows = distinct_rows(transfers.filter(
+        F.col("amount_raw").isNotNull() & ((F.col("from_address") == zero) | (F.col("to_address") == zero))),
+        TRANSFER_ROW_KEY)
     daily = (rows.groupBy("blockchain", F.col("contract_address").alias("token_address"),
                           utc_day(F.col("block_time")).alias("day"))
              .agg(checked_sum(F.when(F.col("from_address") == zero, F.col("amount_raw"))
