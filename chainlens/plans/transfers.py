@@ -151,9 +151,11 @@ def active_senders_rolling_7d(transfers: DataFrame, token: str = MAINNET_USDC, c
     """
     pairs = (token_rows(transfers, token, chain)
              .select("from_address", utc_day(F.col("block_time")).alias("d")).distinct())
-    bounds = pairs.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
     spread = (pairs.select("from_address", F.explode(F.sequence(F.col("d"), F.date_add(F.col("d"), 6))).alias("day"))
               .groupBy("day").agg(F.count_distinct("from_address").alias("n")))
+    # The spread runs from the first active day to six days past the last, so the small per-day
+    # result gives the calendar bounds without a second scan.
+    bounds = spread.agg(F.min("day").alias("lo"), F.date_sub(F.max("day"), 6).alias("hi"))
     calendar = bounds.filter(F.col("lo").isNotNull()).select(
         F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("day"))
     return (calendar.join(spread, "day", "left")
