@@ -39,6 +39,16 @@ def test_month_bound_is_pushed_for_trades(spark, sf001):
     assert "GreaterThanOrEqual(block_month,2025-12-01)" in text
 
 
+def test_mint_and_burn_filter_reaches_the_scan(spark, sf001):
+    text = plan_text(dashboards.token_supply_daily(spark, sf001))
+    assert "Or(EqualTo(from_address," in text and "EqualTo(to_address," in text
+
+
+def test_owner_netflow_scans_transfers_once(spark, sf001):
+    text = plan_text(dashboards.owner_daily_netflow(spark, sf001))
+    assert text.count("token_transfers.parquet") == 1
+
+
 def test_checked_sum_fails_on_overflow_whatever_the_ansi_setting(spark):
     from pyspark.sql import functions as F
 
