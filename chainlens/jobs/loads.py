@@ -16,7 +16,7 @@ from chainlens.operators import decode as decode_ops
 from chainlens.operators import ingest, sinks, validate
 from chainlens.operators.sinks import Store
 from chainlens.plans import loads, pools, reconcile
-from chainlens.session import materialize, new_run_dir
+from chainlens.session import materialize, new_run_dir, scratch_scope
 from chainlens.sources import headers as header_src
 from chainlens.sources.tables import Tables
 
@@ -130,7 +130,8 @@ def unloaded_blocks(spark: SparkSession, tables_dir: str, load_table: str = TRAN
 def load_block_times(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Turn header batch responses into ``block_cache`` (insert-if-absent); returns the table."""
     store = _store(spark, "block_times", store_root)
-    sinks.insert_if_absent(store, sinks.BLOCK_CACHE, _headers(Tables(spark, tables_dir)))
+    with scratch_scope(spark):
+        sinks.insert_if_absent(store, sinks.BLOCK_CACHE, _headers(Tables(spark, tables_dir)))
     return store.read(sinks.BLOCK_CACHE)
 
 
@@ -139,8 +140,9 @@ def ingest_transfers(spark: SparkSession, tables_dir: str, token: str = STABLE_T
     """Incremental load of the token's transfers, resuming from the recorded ledger."""
     t = Tables(spark, tables_dir)
     store = _store(spark, "ingest_transfers", store_root)
-    store.seed_ledger(t.load_ledger)
-    ingest.ingest_transfers(store, t.chain_logs, _headers(t), token, head=head, max_lookback=max_lookback)
+    with scratch_scope(spark):
+        store.seed_ledger(t.load_ledger)
+        ingest.ingest_transfers(store, t.chain_logs, _headers(t), token, head=head, max_lookback=max_lookback)
     return store.read(sinks.TRANSFERS)
 
 
@@ -149,8 +151,9 @@ def ingest_swaps(spark: SparkSession, tables_dir: str, pool: str = STABLE_WRAPPE
     """Incremental load of the pool's swaps, resuming from the recorded ledger."""
     t = Tables(spark, tables_dir)
     store = _store(spark, "ingest_swaps", store_root)
-    store.seed_ledger(t.load_ledger)
-    ingest.ingest_swaps(store, t.chain_logs, _headers(t), pool, head=head, max_lookback=max_lookback)
+    with scratch_scope(spark):
+        store.seed_ledger(t.load_ledger)
+        ingest.ingest_swaps(store, t.chain_logs, _headers(t), pool, head=head, max_lookback=max_lookback)
     return store.read(sinks.SWAPS)
 
 
@@ -165,7 +168,8 @@ def backfill_transfers(spark: SparkSession, tables_dir: str, token: str = STABLE
         from_block = lo if from_block is None else from_block
         to_block = hi if to_block is None else to_block
     store = _store(spark, "backfill_transfers", store_root)
-    ingest.backfill(store, ingest.transfer_load(token), logs, _headers(t), from_block, to_block)
+    with scratch_scope(spark):
+        ingest.backfill(store, ingest.transfer_load(token), logs, _headers(t), from_block, to_block)
     return store.read(sinks.TRANSFERS)
 
 
@@ -180,7 +184,8 @@ def backfill_swaps(spark: SparkSession, tables_dir: str, pool: str = STABLE_WRAP
         from_block = lo if from_block is None else from_block
         to_block = hi if to_block is None else to_block
     store = _store(spark, "backfill_swaps", store_root)
-    ingest.backfill(store, ingest.swap_load(pool), logs, _headers(t), from_block, to_block)
+    with scratch_scope(spark):
+        ingest.backfill(store, ingest.swap_load(pool), logs, _headers(t), from_block, to_block)
     return store.read(sinks.SWAPS)
 
 

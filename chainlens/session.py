@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,13 +61,44 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/chainlens-runs/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+# Open scratch scopes of the current thread (stream micro-batches run on their own threads).
+_scopes = threading.local()
+
+
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet under the shared root and read it back.
 
     This cuts the lineage like a reliable checkpoint, but computes the plan
-    only once and stores it columnar, so later reads are vectorised.
+    only once and stores it columnar, so later reads are vectorised. Inside
+    :func:`scratch_scope` the table is removed when the scope closes.
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/chainlens-tmp/{purpose}-{uuid.uuid4().hex[:12]}"
+    open_scopes = getattr(_scopes, "stack", None)
+    if open_scopes:
+        open_scopes[-1].append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession):
+    """Remove, on leaving the block, the tables :func:`materialize` wrote inside it.
+
+    Use it around work whose results land elsewhere (a load run, a stream
+    micro-batch), so intermediate tables do not pile up in the shared folder.
+    DataFrames read from those tables must not be used after the block.
+    """
+    if not hasattr(_scopes, "stack"):
+        _scopes.stack = []
+    made: list[str] = []
+    _scopes.stack.append(made)
+    try:
+        yield
+    finally:
+        _scopes.stack.pop()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            jpath = jvm.org.apache.hadoop.fs.Path(path)
+            jpath.getFileSystem(conf).delete(jpath, True)

@@ -26,7 +26,7 @@ from chainlens.plans.common import checked_sum, strict_amount
 from chainlens.plans.pools import pool_flows
 from chainlens.sources.headers import block_times
 from chainlens.sources.tables import spread_over_cores
-from chainlens.session import materialize
+from chainlens.session import materialize, scratch_scope
 
 
 def _start(stream: DataFrame, process, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
@@ -45,14 +45,15 @@ def stream_load(log_stream: DataFrame, headers, store: Store, load: EventLoad, c
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        block_headers = headers() if callable(headers) else headers
-        rows, bad = prepare_batch(load, spread_over_cores(batch), block_headers, None, None)
-        before = None
-        if after_batch is not None:
-            before = _stored_copies(store, load.table, rows)
-        write_batch(store, load, rows, bad, replace_higher_blocks=True)
-        if after_batch is not None:
-            after_batch(rows, before, batch_id)
+        with scratch_scope(batch.sparkSession):
+            block_headers = headers() if callable(headers) else headers
+            rows, bad = prepare_batch(load, spread_over_cores(batch), block_headers, None, None)
+            before = None
+            if after_batch is not None:
+                before = _stored_copies(store, load.table, rows)
+            write_batch(store, load, rows, bad, replace_higher_blocks=True)
+            if after_batch is not None:
+                after_batch(rows, before, batch_id)
 
     return _start(log_stream, process, checkpoint, available_now, f"load-{load.load_table}")
 
@@ -68,7 +69,8 @@ def stream_block_times(header_stream: DataFrame, store: Store, checkpoint: str,
     """Maintain ``block_cache`` from header responses arriving as a stream (insert-if-absent)."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        sinks.insert_if_absent(store, BLOCK_CACHE, block_times(spread_over_cores(batch)))
+        with scratch_scope(batch.sparkSession):
+            sinks.insert_if_absent(store, BLOCK_CACHE, block_times(spread_over_cores(batch)))
 
     return _start(header_stream, process, checkpoint, available_now, "block-times")
 

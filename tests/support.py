@@ -104,3 +104,13 @@ def assert_same_rows(df, con, sql: str, ordered: bool = False):
         want = sorted(want, key=_sort_key)
     for g, w in zip(got, want):
         assert _close(g, w), f"row differs:\n spark {g}\n duck  {w}"
+
+
+def scratch_tables(spark):
+    """Names of the intermediate tables currently under the shared folder."""
+    from chainlens.session import shared_root
+    root = f"{shared_root(spark)}/chainlens-tmp"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {str(s.getPath().getName()) for s in fs.listStatus(path)} if fs.exists(path) else set()

@@ -129,3 +129,27 @@ def test_month_margin_limits_the_key_scan_but_not_the_result(spark, tables):
         ingest.ingest_transfers(store, tables.chain_logs, headers, STABLE_TOKEN)
         ingest.ingest_transfers(store, tables.chain_logs, headers, STABLE_TOKEN)
     assert rows_of(narrow.read(sinks.TRANSFERS)) == rows_of(wide.read(sinks.TRANSFERS))
+
+
+def test_scratch_scope_removes_only_its_own_tables(spark):
+    from chainlens.session import materialize, scratch_scope
+    kept = materialize(spark.range(5), "kept-outside")
+    before = support.scratch_tables(spark)
+    with scratch_scope(spark):
+        inner = materialize(spark.range(3), "inner")
+        assert inner.count() == 3
+        assert len(support.scratch_tables(spark) - before) == 1
+    assert support.scratch_tables(spark) == before
+    assert kept.count() == 5
+
+
+def test_load_jobs_leave_no_intermediate_tables(spark, sf001):
+    from chainlens.jobs import loads as load_jobs
+    before = support.scratch_tables(spark)
+    root = tempfile.mkdtemp(prefix="chainlens-store-")
+    stored = load_jobs.backfill_transfers(spark, sf001, store_root=root)
+    assert stored.count() > 0
+    assert support.scratch_tables(spark) == before
+    again = load_jobs.ingest_transfers(spark, sf001, store_root=root)
+    assert again.count() == stored.count()
+    assert support.scratch_tables(spark) == before

@@ -79,3 +79,13 @@ def test_stream_daily_volume_and_block_times(spark, landing):
     assert rows_of(daily) == rows_of(want.select("day", "transfers", "volume_raw"))
     cache = streams.stream_load_block_times(spark, folder, store_root=tempfile.mkdtemp(prefix="chainlens-stream-"))
     assert rows_of(cache) == rows_of(loads.load_block_times(spark, folder))
+
+
+def test_micro_batches_leave_no_intermediate_tables(spark, landing):
+    folder, parts = landing
+    _land(folder, parts, 3)
+    before = support.scratch_tables(spark)
+    stored = streams.stream_ingest_transfers(spark, folder, store_root=tempfile.mkdtemp(prefix="chainlens-stream-"),
+                                             max_files_per_trigger=1)
+    assert stored.count() > 0
+    assert support.scratch_tables(spark) == before
