@@ -16,7 +16,7 @@ from chainlens.constants import MAINNET_USDC, ZERO_ADDRESS
 from chainlens.functions.hexcodec import literal_bytes
 from chainlens.plans.common import TRANSFER_ROW_KEY, distinct_rows, token_rows
 from chainlens.plans.labels import normalized_owner
-from chainlens.session import ensure_checkpoint_dir, materialize
+from chainlens.session import ensure_checkpoint_dir, materialize, materialize_with_path, remove_tables
 
 def _graph_rows(transfers: DataFrame, token: str | None, chain: str | None) -> DataFrame:
     zero = literal_bytes(ZERO_ADDRESS)
@@ -45,6 +45,7 @@ def transfer_graph_components(transfers: DataFrame, token: str = MAINNET_USDC, c
     edges = materialize(pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                         .distinct(), "graph-edges")
     labels = nodes.select("node", F.col("node").alias("label"))
+    labels_path = None
     for i in range(1, max_iterations + 1):
         hop = (edges.join(labels.select(F.col("node").alias("src"), F.col("label").alias("l")), "src")
                .groupBy(F.col("dst").alias("node")).agg(F.min("l").alias("l")))
@@ -52,9 +53,12 @@ def transfer_graph_components(transfers: DataFrame, token: str = MAINNET_USDC, c
             "node", F.col("label").alias("old"), F.least("label", F.coalesce("l", "label")).alias("label"))
         jumped = (stepped.join(stepped.select(F.col("node").alias("label"), F.col("label").alias("l2")), "label", "left")
                   .select("node", "old", F.least("label", F.coalesce("l2", "label")).alias("label")))
-        jumped = materialize(jumped, "component-labels")
+        jumped, path = materialize_with_path(jumped, "component-labels")
         changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.drop("old")
+        # Each generation is read from its own table, so the one it replaces can go.
+        if labels_path:
+            remove_tables(transfers.sparkSession, [labels_path])
+        labels, labels_path = jumped.drop("old"), path
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
@@ -87,19 +91,20 @@ def address_pagerank(transfers: DataFrame, token: str = MAINNET_USDC, chain: str
     edges = materialize(weights.join(out_weight, "src")
                         .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")), "graph-edges")
     teleport = F.lit((1.0 - damping) / n)
-    x = materialize(nodes.withColumn("x", F.lit(1.0 / n)), "pagerank")
+    x, x_path = materialize_with_path(nodes.withColumn("x", F.lit(1.0 / n)), "pagerank")
     done = 0
     while done < max_iterations:
-        prev = x
+        prev, prev_path = x, x_path
         for _ in range(steps_per_stage):
             contrib = (edges.join(x.select(F.col("node").alias("src"), "x"), "src")
                        .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("x") * F.col("p")).alias("c")))
             x = nodes.join(contrib, "node", "left").select(
                 "node", (teleport + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("x"))
         done += steps_per_stage
-        x = materialize(x, "pagerank")
+        x, x_path = materialize_with_path(x, "pagerank")
         delta = (x.join(prev.select("node", F.col("x").alias("old")), "node")
                  .agg(F.sum(F.abs(F.col("x") - F.col("old")))).first()[0])
+        remove_tables(spark, [prev_path])
         if delta < tolerance:
             break
     total = x.agg(F.sum("x")).first()[0]
@@ -129,7 +134,7 @@ def owner_label_propagation(transfers: DataFrame, owners: DataFrame, chain: str
              .groupBy("address").agg(F.min("owner").alias("owner"), F.count_distinct("owner").alias("_n"))
              .filter(F.col("_n") == 1).select("address", "owner", F.lit(0).alias("round"),
                                                F.lit(1.0).alias("share"), F.lit(None).cast("long").alias("weight")))
-    labelled = materialize(seeds, "graph-seeds")
+    labelled, labelled_path = materialize_with_path(seeds, "graph-seeds")
     for r in range(1, rounds + 1):
         scores = (edges.join(labelled.select(F.col("address").alias("src"), "owner"), "src")
                   .groupBy(F.col("dst").alias("address"), "owner").agg(F.sum("w").alias("weight"))
@@ -142,8 +147,11 @@ def owner_label_propagation(transfers: DataFrame, owners: DataFrame, chain: str
         chosen = (best.withColumn("share", F.col("weight") / F.col("_total"))
                   .filter((F.col("share") >= F.lit(min_share)) & (F.col("weight") >= F.lit(min_weight)))
                   .select("address", "owner", F.lit(r).alias("round"), "share", F.col("weight").cast("long")))
-        chosen = materialize(chosen, "graph-round")
+        chosen, chosen_path = materialize_with_path(chosen, "graph-round")
         if chosen.limit(1).count() == 0:
+            remove_tables(transfers.sparkSession, [chosen_path])
             break
-        labelled = materialize(labelled.unionByName(chosen), "graph-labels")
+        grown, grown_path = materialize_with_path(labelled.unionByName(chosen), "graph-labels")
+        remove_tables(transfers.sparkSession, [labelled_path, chosen_path])
+        labelled, labelled_path = grown, grown_path
     return labelled.filter(F.col("round") > 0)

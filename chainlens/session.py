@@ -72,13 +72,27 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     only once and stores it columnar, so later reads are vectorised. Inside
     :func:`scratch_scope` the table is removed when the scope closes.
     """
+    return materialize_with_path(df, purpose)[0]
+
+
+def materialize_with_path(df: DataFrame, purpose: str = "stage") -> tuple[DataFrame, str]:
+    """:func:`materialize`, also returning the table's folder (for :func:`remove_tables`)."""
     spark = df.sparkSession
     path = f"{shared_root(spark)}/chainlens-tmp/{purpose}-{uuid.uuid4().hex[:12]}"
     open_scopes = getattr(_scopes, "stack", None)
     if open_scopes:
         open_scopes[-1].append(path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_tables(spark: SparkSession, paths) -> None:
+    """Delete tables this run wrote with :func:`materialize_with_path` and no longer reads."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(conf).delete(jpath, True)
 
 
 @contextlib.contextmanager
@@ -97,8 +111,4 @@ def scratch_scope(spark: SparkSession):
         yield
     finally:
         _scopes.stack.pop()
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for path in made:
-            jpath = jvm.org.apache.hadoop.fs.Path(path)
-            jpath.getFileSystem(conf).delete(jpath, True)
+        remove_tables(spark, made)

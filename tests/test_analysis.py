@@ -129,3 +129,13 @@ def test_category_model_holdout_accuracy(spark):
     again = {bytes(r["address"]): (r["category"], r["probability"])
              for r in analysis.address_category_model(spark, folder).collect()}
     assert again == pred
+
+
+def test_iterative_jobs_keep_only_their_last_generation(spark):
+    folder = support.tables_dir("sf0.01")
+    before = support.scratch_tables(spark)
+    analysis.transfer_graph_components(spark, folder).count()
+    analysis.address_pagerank(spark, folder).count()
+    made = support.scratch_tables(spark) - before
+    assert len([t for t in made if t.startswith("component-labels-")]) == 1
+    assert len([t for t in made if t.startswith("pagerank-")]) == 1
