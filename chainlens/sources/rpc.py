@@ -219,6 +219,10 @@ def rpc_block_headers(blocks: DataFrame, endpoint: str, batch_size: int = 100, t
     is one request. The grouping is one shuffle with map-side combining, and no
     group can grow past ``batch_size`` entries, however skewed the input.
     """
+    kind = blocks.schema[block_col].dataType.typeName()
+    if kind not in ("long", "integer", "short", "byte"):
+        raise TypeError(f"{block_col} must hold integer block numbers, not {kind}; "
+                        "convert hex text with chainlens.functions.hexcodec.hex_to_long")
     batches = (blocks.select(F.col(block_col).cast("long").alias("b")).where(F.col("b").isNotNull())
                .groupBy(F.floor(F.col("b") / batch_size).alias("batch"))
                .agg(F.array_sort(F.collect_set("b")).alias("blocks")))

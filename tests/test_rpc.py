@@ -114,3 +114,9 @@ def test_header_http_error_fails(spark):
     wanted = spark.createDataFrame([(7,)], "block_number long")
     with pytest.raises(Exception, match="HTTP 404"):
         rpc.rpc_block_headers(wanted, "replay://" + folder).collect()
+
+
+def test_headers_refuse_hex_text_block_numbers(spark):
+    wanted = spark.createDataFrame([("0x10",)], "block_number string")
+    with pytest.raises(TypeError, match="integer block numbers"):
+        rpc.rpc_block_headers(wanted, "replay:///nowhere")
