@@ -27,7 +27,8 @@ from chainlens.llm.workers import ship_package, texts_of
 from chainlens.operators.components import connected_components
 from chainlens.session import materialize
 
-SKETCH_BITS = 2048
+SKETCH_BITS = 1024
+SHORT_BITS = 512
 COMMON_BITS = 22
 #: Segments for each one that a pair may differ in: fine ones for rare shingles, coarse ones for common.
 RARE_SEGMENTS = 8
@@ -65,9 +66,9 @@ def set_id(found: np.ndarray) -> int:
         return int((mix(found ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64) ^ np.uint64(len(found))).astype(np.int64))
 
 
-def sketch(found: np.ndarray) -> bytes:
-    """The parity of the number of shingles at each of ``SKETCH_BITS`` places."""
-    return np.packbits(np.bincount(found % np.uint64(SKETCH_BITS), minlength=SKETCH_BITS).astype(np.uint8) & 1).tobytes()
+def sketch(found: np.ndarray, bits: int = SKETCH_BITS) -> bytes:
+    """The parity of the number of shingles at each of ``bits`` places."""
+    return np.packbits(np.bincount(found % np.uint64(bits), minlength=bits).astype(np.uint8) & 1).tobytes()
 
 
 def segment_keys(found: np.ndarray, common: np.ndarray, band: int, differ: int) -> np.ndarray:
@@ -195,15 +196,12 @@ def verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, limit: Sim
     needed = materialize(near.select(F.col("a").alias("needed")).union(near.select("b")).distinct(), "needed-sets")
 
     def gather(texts: pa.Array) -> pa.Array:
-        rows = [(set_id(found), found.tobytes()) for some in texts_of(texts)
-                for found in (shingles(text, limit.words) for text in some)]
-        return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
-                                          names=["set_id", "shingles"])
+        return pa.array([shingles(text, limit.words).tobytes() for some in texts_of(texts) for text in some], pa.binary())
 
     gather.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    wanted = texts.join(needed, F.col("set_id") == F.col("needed"), "left_semi").dropDuplicates(["set_id"])
-    sets = materialize(wanted.select(F.arrow_udf(gather, "struct<set_id:bigint,shingles:binary>")("text").alias("found"))
-                       .select("found.*"), "sets")
+    needed = materialize(sketches.join(needed, F.col("set_id") == F.col("needed")).select("set_id", "text_id"), "needed-texts")
+    wanted = texts.join(needed, F.xxhash64("text") == F.col("text_id")).dropDuplicates(["set_id"])
+    sets = materialize(wanted.select("set_id", F.arrow_udf(gather, "binary")("text").alias("shingles")), "sets")
 
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([limit.linked(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64))
@@ -225,15 +223,17 @@ def remaining_pairs(shared: DataFrame, links: DataFrame, sketches: DataFrame, li
     member = shared.join(parts, F.col("set_id") == F.col("node"), "left").select(
         "key", "set_id", F.coalesce("component", "set_id").alias("part"))
     member = materialize(member, "members")
-    open_keys = materialize(member.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"),
-                                                      F.count(F.lit(1)).alias("size"))
-                            .where("low < high AND size > 2").select(F.col("key").alias("open_key"), "size"), "open-keys")
+    sets = member.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("size"),
+                                     F.bit_xor(F.xxhash64("set_id")).alias("sets"))
+    # Of keys that the same sets share, one is enough; with two sets, their pair has been compared.
+    open_keys = materialize(sets.where("low < high AND size > 2").groupBy("size", "sets").agg(F.min("key").alias("open_key")),
+                            "open-keys")
     blocks = F.ceil(F.col("size") / block).cast("int")
     own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
     rows = (member.join(open_keys, F.col("key") == F.col("open_key")).select("key", "set_id", "part", own.alias("own"), blocks.alias("blocks"))
             .join(sketches, "set_id")
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "set_id", "part", "n", "sketch"))
+            .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "set_id", "part", "n", "short"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, rows, found = None, [], set()
@@ -286,22 +286,23 @@ def link_near_copies(docs: DataFrame, percent: int = 80, words: int = 5, row_id:
     rows = docs.select(F.col(row_id).alias("id"), F.col(text).alias("text"))
 
     def describe(texts: pa.Array) -> pa.Array:
-        found = [(len(f), set_id(f), sketch(f)) for some in texts_of(texts) for f in (shingles(t, words) for t in some)]
+        found = [(len(f), set_id(f), sketch(f), sketch(f, SHORT_BITS)) for some in texts_of(texts) for f in (shingles(t, words) for t in some)]
         return pa.StructArray.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in
-                                           enumerate((pa.int64(), pa.int64(), pa.binary()))], names=["n", "set_id", "sketch"])
+                                           enumerate((pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
+                                          names=["n", "set_id", "sketch", "short"])
 
     describe.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    told = materialize(rows.select("id", F.arrow_udf(describe, "struct<n:bigint,set_id:bigint,sketch:binary>")("text").alias("d"))
-                       .select("id", "d.*"), "described")
-    sketches = told.where("n > 0").select("set_id", "n", "sketch").dropDuplicates(["set_id"])
+    told = rows.select("id", F.xxhash64("text").alias("text_id"),
+                       F.arrow_udf(describe, "struct<n:bigint,set_id:bigint,sketch:binary,short:binary>")("text").alias("d"))
+    told = materialize(told.select("id", "text_id", "d.*"), "described")
 
     texts = rows.select("text")
     shared = materialize(shared_keys(offered_keys(texts, limit, common_places(texts, words))), "shared-keys")
-    sketches = materialize(sketches.join(shared.select("set_id").distinct(), "set_id", "left_semi"), "sketches")
-    identified = texts.withColumn("set_id", F.arrow_udf(_ids(words), "bigint")("text"))
+    sketches = told.join(shared.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]).drop("id")
+    sketches = materialize(sketches, "sketches")
     first = shared.where("set_id != hub").select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b"))
-    links = verified(first, sketches, identified, limit)
-    links = links.union(verified(remaining_pairs(shared, links, sketches, limit), sketches, identified, limit))
+    links = verified(first, sketches, texts, limit)
+    links = links.union(verified(remaining_pairs(shared, links, sketches, limit), sketches, texts, limit))
     parts = materialize(connected_components(links), "components")
     of_set = told.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"))
     of_set = of_set.join(parts, F.col("set_id") == F.col("node"), "left").select(
@@ -312,10 +313,3 @@ def link_near_copies(docs: DataFrame, percent: int = 80, words: int = 5, row_id:
     return (told.join(linked, (F.col("n") > 0) & (F.col("set_id") == F.col("of_set")), "left")
             .select(F.col("id").alias(row_id), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")))
 
-
-def _ids(words: int):
-    def run(texts: pa.Array) -> pa.Array:
-        return pa.array([set_id(shingles(text, words)) for some in texts_of(texts) for text in some], pa.int64())
-
-    run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return run

@@ -83,8 +83,8 @@ def test_near_copies_in_blocks_find_what_hubs_miss(spark):
     limit = near_copies.Similarity(80, 5)
     texts = near_copy_texts()
     sets = {near_copies.set_id(s): s for t in texts if len(s := near_copies.shingles(t, 5))}
-    sketches = spark.createDataFrame([(i, len(s), bytearray(near_copies.sketch(s))) for i, s in sets.items()],
-                                     "set_id long, n long, sketch binary")
+    sketches = spark.createDataFrame([(i, len(s), bytearray(near_copies.sketch(s, 512))) for i, s in sets.items()],
+                                     "set_id long, n long, short binary")
     shared = spark.createDataFrame([(1, i) for i in sets], "key long, set_id long")
     none = spark.createDataFrame([], "a long, b long")
     found = {(r.a, r.b) for r in near_copies.remaining_pairs(shared, none, sketches, limit, block=10).collect()}
