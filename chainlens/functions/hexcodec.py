@@ -30,9 +30,7 @@ def is_hex_digits(c: Column, digits: int) -> Column:
 
 def is_hex_number(c: Column) -> Column:
     """True when ``c`` reads as a base-16 integer that fits a signed 64-bit long."""
-    body = F.regexp_replace(strip_prefix(c), "^0+", "")
-    return F.coalesce(
-        strip_prefix(c).rlike(r"^[0-9a-fA-F]+$") & (F.length(body) <= 15), F.lit(False))
+    return F.coalesce(strip_prefix(c).rlike(r"^0*[0-7]?[0-9a-fA-F]{1,15}$"), F.lit(False))
 
 
 def hex_to_long(c: Column) -> Column:

@@ -220,7 +220,8 @@ def reconcile_transfers(spark: SparkSession, tables_dir: str, token: str = STABL
                         from_block: int | None = None, to_block: int | None = None) -> DataFrame:
     """Indexed transfers versus the warehouse's, per key, over a block range (default: all)."""
     t = Tables(spark, tables_dir)
-    indexed = ingest.store_rows(ingest.transfer_load(token), t.chain_logs, _headers(t), from_block, to_block)
+    # The lowest block of each key is chosen over all logs; only then does the range apply.
+    indexed = ingest.store_rows(ingest.transfer_load(token), t.chain_logs, _headers(t))
     return reconcile.reconcile_transfers(indexed, t.token_transfers, token, from_block, to_block)
 
 

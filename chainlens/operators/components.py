@@ -25,25 +25,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while state != before:
         before, old = state, path
         both = now.union(now.select("b", "a"))
-        linked = _link(both, F.col("a") < F.col("b"))  # neighbours larger than the node
-        now, path = materialize_with_path(linked, "edges")
-        remove_tables(spark, [old])
-        old = path
-        now, path = materialize_with_path(_link(now, F.lit(True)), "edges")
-        remove_tables(spark, [old])
+        for sides, chosen in ((both, F.col("a") < F.col("b")), (None, F.lit(True))):  # first only larger neighbours
+            linked, least = _link(now if sides is None else sides, chosen)
+            now, path = materialize_with_path(linked, "edges")
+            remove_tables(spark, [old, least])
+            old = path
         state = _state(now)
     roots = now.select("b").distinct()
     found = now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots.select("b", "b"))
     return found.union(alone.join(found, F.col("a") == F.col("node"), "left_anti").select("a", "a"))
 
 
-def _link(sides: DataFrame, chosen) -> DataFrame:
-    """Tie each node ``a`` and its ``chosen`` neighbours ``b`` to the smallest of them all; edges point to the smaller."""
+def _link(sides: DataFrame, chosen) -> tuple[DataFrame, str]:
+    """Tie each node ``a`` and its ``chosen`` neighbours ``b`` to the smallest of them all; edges point to the smaller.
+
+    Also returns the folder of a table that the result reads.
+    """
     least, path = materialize_with_path(sides.groupBy(F.col("a").alias("at")).agg(F.min("b").alias("least")), "least")
     least = least.select("at", F.least("at", "least").alias("least"))
     tied = sides.where(chosen).join(least, F.col("a") == F.col("at")).select(F.col("b").alias("a"), F.col("least").alias("b"))
     own = least.select(F.col("at").alias("a"), F.col("least").alias("b"))
-    return tied.union(own).where("a > b").distinct()
+    return tied.union(own).where("a > b").distinct(), path
 
 
 def _state(edges: DataFrame) -> tuple:

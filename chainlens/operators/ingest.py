@@ -45,22 +45,28 @@ def swap_rows(decoded: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class EventLoad:
-    """What differs between the two loads: contract, event, layout, target and ledger name."""
+    """What differs between the two loads: contract, event, layout, target and ledger name.
+
+    ``other_layout`` is the reason to set a well-formed log aside because its event isn't the load's
+    (a token transfer with four topics names one item, not an amount); null for the load's own events.
+    """
     address: str
     topic0: str
     decode: Callable[[DataFrame], DataFrame]
     shape: Callable[[DataFrame], DataFrame]
     table: StoreTable
     load_table: str
+    other_layout: Column
 
 
 def transfer_load(token: str, decimals: int = 6, chain: str = "ethereum", load_table: str = TRANSFERS_LOAD):
     return EventLoad(token, TRANSFER_TOPIC, decode_transfers, lambda d: transfer_rows(d, decimals, chain),
-                     sinks.TRANSFERS, load_table)
+                     sinks.TRANSFERS, load_table, F.when(F.size("topics") != 3, "bad_transfer_layout"))
 
 
 def swap_load(pool: str, load_table: str = SWAPS_LOAD):
-    return EventLoad(pool, SWAP_TOPIC, decode_swaps, swap_rows, sinks.SWAPS, load_table)
+    return EventLoad(pool, SWAP_TOPIC, decode_swaps, swap_rows, sinks.SWAPS, load_table,
+                     F.lit(None).cast("string"))
 
 
 # ---------------------------------------------------------------------------
@@ -121,16 +127,12 @@ def distinct_blocks(events: DataFrame) -> DataFrame:
 # Block times
 
 
-def with_block_time(events: DataFrame, headers: DataFrame, n_blocks: int | None = None) -> DataFrame:
+def with_block_time(events: DataFrame, headers: DataFrame) -> DataFrame:
     """Attach each event's block time; an event whose block has no header fails the query.
 
-    Only the headers of the events' blocks are looked up (semi-join on the
-    distinct blocks, broadcast when their counted number is small).
+    Only the headers of the events' blocks are looked up.
     """
-    blocks = distinct_blocks(events)
-    small = n_blocks is not None and n_blocks <= sinks.BROADCAST_KEY_LIMIT
-    needed = headers.select("block_number", "block_time").join(F.broadcast(blocks) if small else blocks,
-                                                                "block_number", "left_semi")
+    needed = headers.select("block_number", "block_time").join(distinct_blocks(events), "block_number", "left_semi")
     joined = events.join(needed, "block_number", "left")
     missing = F.raise_error(F.concat(F.lit("no valid block header for block "), F.col("block_number").cast("string")))
     return joined.withColumn("block_time", F.coalesce(F.col("block_time"), missing))
@@ -169,12 +171,14 @@ def prepare_batch(load: EventLoad, logs: DataFrame, headers: DataFrame, start: i
     reason, are written to a table that both the decoder and the quarantine read.
     """
     ensure_checkpoint_dir(logs.sparkSession)
-    selected = pending_logs(logs.filter(matches_contract(load.address, load.topic0)), start, end)
-    checked = materialize(with_reason(selected), "selected-logs")
+    selected = logs.filter(matches_contract(load.address, load.topic0))
+    if start is not None or end is not None:  # else logs with an unreadable block number are set aside too
+        selected = pending_logs(selected, start, end)
+    checked = with_reason(selected).withColumn("reason", F.coalesce("reason", load.other_layout))
+    checked = materialize(checked, "selected-logs")
     good = checked.filter(F.col("reason").isNull()).drop("reason").withColumns(normalized_columns())
     bad = checked.filter(F.col("reason").isNotNull())
-    n_blocks = good.select("block").distinct().count()
-    rows = materialize(load.shape(with_block_time(load.decode(good), headers, n_blocks)), "batch")
+    rows = materialize(load.shape(with_block_time(load.decode(good), headers)), "batch")
     return rows, bad
 
 
@@ -193,28 +197,28 @@ def write_batch(store: Store, load: EventLoad, rows: DataFrame, bad: DataFrame,
 
 
 def _insert_or_lower_block(store: Store, table: StoreTable, rows: DataFrame, n: int) -> DataFrame:
-    """Insert unseen keys; for a stored key whose offered copy has a lower block, add that copy and
-    mark the stored one superseded (so the current rows keep the lowest block, as a batch load does)."""
+    """Add rows whose key is unseen or stored only from higher blocks, then mark those higher copies superseded.
+
+    So the current rows keep the lowest block, as a batch load does. Both writes
+    go by what is stored: a run that stopped between them is completed by the next
+    one with the same rows, which finds the lower copy stored and marks the others.
+    """
     if n == 0 or not store.exists(table):
         return sinks.insert_if_absent(store, table, rows, n)
     key = list(table.key)
-    stored = store.read(table).select(*key, F.col("block_number").alias("_stored_block"))
-    offered_keys = rows.select(*key)
-    present = materialize(stored.join(F.broadcast(offered_keys), key, "left_semi") if n <= sinks.BROADCAST_KEY_LIMIT
-                          else stored.join(offered_keys, key, "left_semi"), "stored-keys")
-    lower = materialize(rows.join(present, key, "inner").filter(F.col("block_number") < F.col("_stored_block")),
-                        "lower-copies")
-    if lower.count() > 0:
-        sinks.insert_if_absent(store, SUPERSEDED,
-                               lower.select(*key, F.col("_stored_block").alias("block_number")).distinct())
-        # The lower copy shares its key with a stored row, so it is appended directly.
-        writer = lower.drop("_stored_block").select(*table.schema.fieldNames()).write.mode("append")
-        if table.partition_by:
-            writer = writer.partitionBy(*table.partition_by)
-        writer.parquet(store.path(table))
-    unseen = rows.join(present.select(*key), key, "left_anti")
-    added = sinks.insert_if_absent(store, table, unseen)
-    return added.unionByName(lower.drop("_stored_block").select(*table.schema.fieldNames()))
+    stored = store.read_raw(table).select(*key, "block_number").join(rows.select(*key), key, "left_semi")
+    stored = materialize(stored, "stored-keys")
+    lowest = stored.groupBy(*key).agg(F.min("block_number").alias("_lowest"))
+    lower = (F.col("_lowest").isNull() | (F.col("block_number") < F.col("_lowest")))
+    added = materialize(rows.join(lowest, key, "left").where(lower).select(*table.schema.fieldNames()), "added-rows")
+    writer = added.write.mode("append")
+    if table.partition_by:
+        writer = writer.partitionBy(*table.partition_by)
+    writer.parquet(store.path(table))
+    kept = rows.select(*key, F.col("block_number").alias("_offered")).join(lowest, key)
+    higher = stored.join(kept, key).where(F.col("block_number") > F.least("_offered", "_lowest"))
+    sinks.insert_if_absent(store, SUPERSEDED, higher.select(*key, "block_number").distinct())
+    return added
 
 
 def run_load(store: Store, load: EventLoad, logs: DataFrame, headers: DataFrame, head: int | None = None,

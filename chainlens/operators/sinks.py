@@ -4,9 +4,8 @@ Parquet has no unique constraint, so "insert if absent" is an anti-join of
 the offered rows against the keys already stored, then an append. The rows
 added are materialised (checkpointed to the shared checkpoint folder) before
 the append, because they were computed from the very table they are added to.
-When the offered batch is small enough (a counted size), its keys are
-broadcast to semi-join the stored keys, so the stored table is scanned but
-never shuffled. One writer per table is assumed.
+Only stored keys that are offered again take part in it; adaptive execution
+broadcasts the offered keys if they are few bytes. One writer per table is assumed.
 
 A store is a folder holding ``erc20_transfers``, ``uniswap_v3_swaps``,
 ``block_cache``, ``block_load`` (the ledger), ``quarantine`` and, for
@@ -23,9 +22,6 @@ from pyspark.sql import types as T
 
 from chainlens.session import ensure_checkpoint_dir, materialize
 
-# Largest number of offered keys that is broadcast to narrow the stored keys.
-BROADCAST_KEY_LIMIT = 2_000_000
-
 TRANSFER_STORE_SCHEMA = T.StructType([
     T.StructField("blockchain", T.StringType()),
     T.StructField("token_address", T.BinaryType()),
@@ -114,19 +110,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class Store:
-    """A folder of insert-if-absent Parquet tables shared by the loads.
-
-    ``key_months_margin`` (off by default) limits the key check of
-    month-partitioned tables to the months of the offered rows, widened by
-    that many months on each side, so an incremental run scans a few month
-    partitions instead of every stored key. Leave it off when a log key can
-    reappear in a block months away from its first copy.
-    """
+    """A folder of insert-if-absent Parquet tables shared by the loads."""
 
-    def __init__(self, spark: SparkSession, root: str, key_months_margin: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.key_months_margin = key_months_margin
 
     def path(self, table: StoreTable) -> str:
         return f"{self.root}/{table.name}"
@@ -152,13 +140,6 @@ class Store:
         return insert_if_absent(self, LEDGER, ledger.select("block_number", "load_table")).count()
 
 
-def _key_filter_for(stored_keys: DataFrame, offered_keys: DataFrame, key: list[str], n_offered: int) -> DataFrame:
-    """Stored keys that also occur among the offered keys."""
-    if n_offered <= BROADCAST_KEY_LIMIT:
-        return stored_keys.join(F.broadcast(offered_keys), key, "left_semi")
-    return stored_keys.join(offered_keys, key, "left_semi")
-
-
 def insert_if_absent(store: Store, table: StoreTable, rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Append the rows whose key is not stored yet; return those rows (materialised).
 
@@ -174,13 +155,7 @@ def insert_if_absent(store: Store, table: StoreTable, rows: DataFrame, n_rows: i
     if n_rows == 0:
         return spark.createDataFrame([], table.schema)
     if store.exists(table):
-        stored = store.read_raw(table)
-        if store.key_months_margin is not None and "block_month" in table.partition_by:
-            lo, hi = rows.agg(F.min("block_month"), F.max("block_month")).first()
-            stored = stored.filter(F.col("block_month").between(
-                F.add_months(F.lit(lo), -store.key_months_margin), F.add_months(F.lit(hi), store.key_months_margin)))
-        stored = stored.select(*key)
-        present = _key_filter_for(stored, rows.select(*key), key, n_rows)
+        present = store.read_raw(table).select(*key).join(rows.select(*key), key, "left_semi")
         new = materialize(rows.join(present, key, "left_anti"), f"new-{table.name}")
     else:
         new = rows
@@ -220,9 +195,7 @@ def append_jdbc(rows: DataFrame, url: str, table: str, key: tuple[str, ...] = ("
         stored = None
     if stored is not None:
         offered = rows.select(*key)
-        n = rows.count()
-        present = (stored.join(F.broadcast(offered), list(key), "left_semi") if n <= BROADCAST_KEY_LIMIT
-                   else stored.join(offered, list(key), "left_semi"))
+        present = stored.join(offered, list(key), "left_semi")
         rows = materialize(rows.join(present, list(key), "left_anti"), f"jdbc-{table}")
     rows.write.jdbc(url, table, mode="append", properties={**props, "batchsize": str(page_rows)})
     return rows

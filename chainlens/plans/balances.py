@@ -62,7 +62,7 @@ def holder_counts_daily(transfers: DataFrame) -> DataFrame:
          - F.when(F.coalesce(prev, zero_decimal()) > 0, 1).otherwise(0)).alias("delta"))
     per_day = crossings.groupBy("blockchain", "token_address", "day").agg(F.sum("delta").alias("delta"))
     # Copies share their day, so the token days need no row deduplication, only a combined distinct.
-    token_days = transfers.select("blockchain", F.col("contract_address").alias("token_address"),
+    token_days = transfers.where("amount_raw IS NOT NULL").select("blockchain", F.col("contract_address").alias("token_address"),
                                   utc_day(F.col("block_time")).alias("day")).distinct()
     running = (Window.partitionBy("blockchain", "token_address").orderBy("day")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))

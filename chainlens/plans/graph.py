@@ -9,11 +9,14 @@ small and lets a lost executor's work be recomputed from the last table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.constants import MAINNET_USDC, ZERO_ADDRESS
 from chainlens.functions.hexcodec import literal_bytes
+from chainlens.operators.components import connected_components
 from chainlens.plans.common import TRANSFER_ROW_KEY, distinct_rows, token_rows
 from chainlens.plans.labels import normalized_owner
 from chainlens.session import ensure_checkpoint_dir, materialize, materialize_with_path, remove_tables
@@ -30,45 +33,21 @@ def _nodes(rows: DataFrame) -> DataFrame:
             .filter(F.col("node").isNotNull()).distinct())
 
 
-def transfer_graph_components(transfers: DataFrame, token: str = MAINNET_USDC, chain: str = "ethereum",
-                              max_iterations: int = 100) -> DataFrame:
+def transfer_graph_components(transfers: DataFrame, token: str = MAINNET_USDC, chain: str = "ethereum") -> DataFrame:
     """Connected components of the undirected transfer graph (zero address left out).
 
-    Min-label propagation with pointer jumping: every node takes the smallest
-    label among itself and its neighbours, then the label of its label. At
-    the fixed point each component carries its smallest address.
+    A component carries its smallest address. Addresses that only exchange
+    with the zero address or themselves are components of one.
     """
-    ensure_checkpoint_dir(transfers.sparkSession)
     rows = _graph_rows(transfers, token, chain)
-    nodes = materialize(_nodes(rows), "graph-nodes")
-    pairs = rows.filter(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-    edges = materialize(pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                        .distinct(), "graph-edges")
-    labels = nodes.select("node", F.col("node").alias("label"))
-    labels_path = None
-    for i in range(1, max_iterations + 1):
-        hop = (edges.join(labels.select(F.col("node").alias("src"), F.col("label").alias("l")), "src")
-               .groupBy(F.col("dst").alias("node")).agg(F.min("l").alias("l")))
-        stepped = labels.join(hop, "node", "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("l", "label")).alias("label"))
-        jumped = (stepped.join(stepped.select(F.col("node").alias("label"), F.col("label").alias("l2")), "label", "left")
-                  .select("node", "old", F.least("label", F.coalesce("l2", "label")).alias("label")))
-        jumped, path = materialize_with_path(jumped, "component-labels")
-        changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
-        # Each generation is read from its own table, so the one it replaces can go.
-        if labels_path:
-            remove_tables(transfers.sparkSession, [labels_path])
-        labels, labels_path = jumped.drop("old"), path
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("node", "label", "component_size").withColumnsRenamed(
-        {"node": "address", "label": "component"})
+    edges = rows.select(F.coalesce("src", "dst").alias("a"), F.coalesce("dst", "src").alias("b"))
+    found = materialize(connected_components(edges), "components")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return found.join(sizes, "component").select(F.col("node").alias("address"), "component", "component_size")
 
 
 def address_pagerank(transfers: DataFrame, token: str = MAINNET_USDC, chain: str = "ethereum",
-                     damping: float = 0.85, tolerance: float = 1e-13, max_iterations: int = 400,
-                     steps_per_stage: int = 10) -> DataFrame:
+                     damping: float = 0.85, tolerance: float = 1e-13, steps_per_stage: int = 10) -> DataFrame:
     """PageRank over the directed transfer graph, edges weighted by distinct transfer rows.
 
     Self-transfers add no edge but keep their node; the rank of nodes without
@@ -76,7 +55,8 @@ def address_pagerank(transfers: DataFrame, token: str = MAINNET_USDC, chain: str
     is the normalised solution of ``x = (1 - d)/N + d * x P``, so each step is
     one join and one grouped sum, with no global sum per step. Steps are
     chained ``steps_per_stage`` at a time, materialised, and stopped once the
-    L1 change over a stage is below ``tolerance``; the result sums to 1.
+    L1 change over a stage is below ``tolerance``, or no longer shrinks because
+    only rounding is left of it; the result sums to 1.
     """
     spark = transfers.sparkSession
     ensure_checkpoint_dir(spark)
@@ -92,21 +72,19 @@ def address_pagerank(transfers: DataFrame, token: str = MAINNET_USDC, chain: str
                         .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")), "graph-edges")
     teleport = F.lit((1.0 - damping) / n)
     x, x_path = materialize_with_path(nodes.withColumn("x", F.lit(1.0 / n)), "pagerank")
-    done = 0
-    while done < max_iterations:
+    delta, last = math.inf, math.inf
+    while delta >= tolerance and (delta < last or last == math.inf):
+        last = delta
         prev, prev_path = x, x_path
         for _ in range(steps_per_stage):
             contrib = (edges.join(x.select(F.col("node").alias("src"), "x"), "src")
                        .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("x") * F.col("p")).alias("c")))
             x = nodes.join(contrib, "node", "left").select(
                 "node", (teleport + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("x"))
-        done += steps_per_stage
         x, x_path = materialize_with_path(x, "pagerank")
         delta = (x.join(prev.select("node", F.col("x").alias("old")), "node")
                  .agg(F.sum(F.abs(F.col("x") - F.col("old")))).first()[0])
         remove_tables(spark, [prev_path])
-        if delta < tolerance:
-            break
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node").alias("address"), (F.col("x") / F.lit(total)).alias("rank"))
 

@@ -96,7 +96,7 @@ def project_market_share(trades: DataFrame) -> DataFrame:
     daily = (rows.groupBy("blockchain", utc_day(F.col("block_time")).alias("day"), "project")
              .agg(F.sum("amount_usd").alias("volume_usd")))
     total = F.sum("volume_usd").over(Window.partitionBy("blockchain", "day"))
-    return daily.withColumn("share", F.col("volume_usd") / total)
+    return daily.withColumn("share", F.try_divide("volume_usd", total))
 
 
 def trader_daily_activity(trades: DataFrame) -> DataFrame:

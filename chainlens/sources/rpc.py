@@ -89,6 +89,9 @@ class _Paced:
         self.last = 0.0
 
     def call(self, payload):
+        return json.loads(self.answer(payload))
+
+    def answer(self, payload) -> str:
         for attempt in range(self.retries + 1):
             wait = self.pace - (time.monotonic() - self.last)
             if wait > 0:
@@ -100,7 +103,7 @@ class _Paced:
                 continue
             if status != 200:
                 raise RpcError(f"HTTP {status} from {self.endpoint}: {body[:200]}")
-            return json.loads(body)
+            return body
         raise RpcError(f"rate limited after {self.retries} retries")
 
 
@@ -211,9 +214,12 @@ def rpc_logs_for_ranges(ranges: DataFrame, endpoint: str, address: str, topic0:
 
 
 def rpc_block_headers(blocks: DataFrame, endpoint: str, batch_size: int = 100, timeout_seconds: float = 30.0,
-                      block_col: str = "block_number") -> DataFrame:
+                      block_col: str = "block_number", pace_seconds: float = 0.1, max_retries: int = 5,
+                      backoff_seconds: float = 2.0) -> DataFrame:
     """Raw header batch responses for a table of block numbers; an HTTP error fails the job.
 
+    Each task paces its requests and repeats those refused for their rate, up to ``max_retries`` times.
+
     Blocks are grouped by ``block // batch_size``, so a batch holds at most
     ``batch_size`` consecutive numbers whatever the partitioning, and each group
     is one request. The grouping is one shuffle with map-side combining, and no
@@ -229,13 +235,12 @@ def rpc_block_headers(blocks: DataFrame, endpoint: str, batch_size: int = 100, t
 
     def fetch(frames):
         import pandas as pd
+        client = _Paced(endpoint, pace_seconds, max_retries, backoff_seconds, timeout_seconds)
         for frame in frames:
             rows = []
             for numbers in frame["blocks"]:
                 batch = [int(b) for b in numbers]
-                status, body = post(endpoint, headers_request(batch), timeout_seconds)
-                if status != 200:
-                    raise RpcError(f"HTTP {status} from {endpoint} for blocks {batch[0]}-{batch[-1]}")
+                body = client.answer(headers_request(batch))
                 rows.append((batch[0], _dt.datetime.now(_dt.timezone.utc), body))
             yield pd.DataFrame(rows, columns=["batch_id", "requested_at", "response"])
 

@@ -137,5 +137,23 @@ def test_iterative_jobs_keep_only_their_last_generation(spark):
     analysis.transfer_graph_components(spark, folder).count()
     analysis.address_pagerank(spark, folder).count()
     made = support.scratch_tables(spark) - before
-    assert len([t for t in made if t.startswith("component-labels-")]) == 1
+    assert len([t for t in made if t.startswith("components-")]) == 1
     assert len([t for t in made if t.startswith("pagerank-")]) == 1
+
+
+def test_components_and_ranks_of_a_long_path(spark):
+    """A path of 3,000 invented addresses: labels and ranks have to travel far."""
+    from pyspark.sql import functions as F
+    from chainlens.plans import graph
+    address = lambda i: F.unhex(F.lpad(F.hex(i), 40, "0"))
+    path = spark.range(1, 3000).select(
+        F.lit("ethereum").alias("blockchain"), F.lit(b"t").alias("contract_address"), F.col("id").alias("evt_index"),
+        F.lit(b"x").alias("tx_hash"), address(F.col("id")).alias("from_address"), address(F.col("id") + 1).alias("to_address"))
+    found = graph.transfer_graph_components(path, None).select("component", "component_size").distinct().collect()
+    assert [(int.from_bytes(r.component), r.component_size) for r in found] == [(1, 3000)]
+    ring = path.where("evt_index < 4")
+    ranks = {int.from_bytes(r.address): r["rank"] for r in graph.address_pagerank(ring, None, damping=0.99).collect()}
+    x = [0.01 / 4]
+    for _ in range(3):
+        x.append(0.01 / 4 + 0.99 * x[-1])
+    assert all(abs(ranks[i + 1] - v / sum(x)) < 1e-12 for i, v in enumerate(x))

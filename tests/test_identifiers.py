@@ -33,3 +33,9 @@ def test_block_numbers(spark):
     texts = spark.createDataFrame([("0x10",), ("10",), ("0X1A",), ("zz",), ("0x",)], "b string")
     assert [r[0] for r in normalize_block_numbers(texts, "b").collect()] == [16, 16, 26, None, None]
     assert texts.select(F.col("b")).count() == 5
+
+
+def test_numbers_up_to_the_largest_long_are_read(spark):
+    from chainlens.functions.hexcodec import hex_to_long
+    texts = spark.createDataFrame([("0x7fffffffffffffff",), ("0x8000000000000000",), ("0x00000000000000000a",), ("0x",)], "t string")
+    assert [r[0] for r in texts.select(hex_to_long(texts.t)).collect()] == [2 ** 63 - 1, None, 10, None]

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from chainlens.constants import STABLE_TOKEN, STABLE_WRAPPED_POOL
+from chainlens.constants import STABLE_TOKEN, STABLE_WRAPPED_POOL, TRANSFER_TOPIC
 from chainlens.operators import ingest, sinks
 from chainlens.operators.sinks import Store
 from chainlens.sources.headers import block_times
@@ -121,14 +121,46 @@ def test_quarantine_is_written(spark, tables):
     assert stored.filter(F.col("reason").isNull()).count() == 0
 
 
-def test_month_margin_limits_the_key_scan_but_not_the_result(spark, tables):
-    headers = block_times(tables.header_batches)
-    narrow = Store(spark, tempfile.mkdtemp(prefix="chainlens-store-"), key_months_margin=1)
-    wide = fresh_store(spark)
-    for store in (narrow, wide):
-        ingest.ingest_transfers(store, tables.chain_logs, headers, STABLE_TOKEN)
-        ingest.ingest_transfers(store, tables.chain_logs, headers, STABLE_TOKEN)
-    assert rows_of(narrow.read(sinks.TRANSFERS)) == rows_of(wide.read(sinks.TRANSFERS))
+def test_replay_finishes_a_lower_copy_stopped_between_writes(spark, monkeypatch):
+    """The stop is made for the test: the second write fails once."""
+    from datetime import datetime
+    row = dict.fromkeys(sinks.TRANSFER_STORE_SCHEMA.fieldNames()) | {"tx_hash": b"a", "log_index": 1}
+
+    def copy(block):
+        when = datetime(2025, 9, 1)
+        return spark.createDataFrame([row | {"block_number": block, "block_time": when, "block_month": when.date()}],
+                                     sinks.TRANSFER_STORE_SCHEMA)
+
+    store, load = fresh_store(spark), ingest.transfer_load(STABLE_TOKEN)
+    none = spark.createDataFrame([], sinks.QUARANTINE_SCHEMA)
+    ingest.write_batch(store, load, copy(9), none, replace_higher_blocks=True)
+    write = sinks.insert_if_absent
+
+    def stop(store, table, *rest):
+        if table is sinks.SUPERSEDED:
+            raise RuntimeError("stopped")
+        return write(store, table, *rest)
+
+    monkeypatch.setattr(sinks, "insert_if_absent", stop)
+    with pytest.raises(RuntimeError):
+        ingest.write_batch(store, load, copy(7), none, replace_higher_blocks=True)
+    monkeypatch.setattr(sinks, "insert_if_absent", write)
+    for _ in range(2):
+        ingest.write_batch(store, load, copy(7), none, replace_higher_blocks=True)
+        assert [r.block_number for r in store.read(sinks.TRANSFERS).collect()] == [7]
+
+
+def test_every_selected_log_is_decoded_or_set_aside(spark):
+    topic, address = TRANSFER_TOPIC, "0x" + "00" * 12 + "11" * 20
+    logs = [(STABLE_TOKEN, [topic, address, address], "0x" + "00" * 32, "0x5", "0x" + "ab" * 32, "0x1"),
+            (STABLE_TOKEN, [topic, address, address, address], "0x", "0x5", "0x" + "ab" * 32, "0x2"),
+            (STABLE_TOKEN, [topic, address, address], "0x" + "00" * 32, "none", "0x" + "ab" * 32, "0x3")]
+    df = spark.createDataFrame(logs, "address string, topics array<string>, data string, block_number string, "
+                                     "tx_hash string, log_index string").selectExpr("*", "timestamp'2025-09-01' AS fetched_at")
+    headers = spark.sql("SELECT 5L AS block_number, timestamp'2025-09-01' AS block_time")
+    rows, bad = ingest.prepare_batch(ingest.transfer_load(STABLE_TOKEN), df, headers, None, None)
+    assert rows.count() == 1
+    assert {r.reason for r in bad.collect()} == {"bad_transfer_layout", "bad_block_number"}
 
 
 def test_scratch_scope_removes_only_its_own_tables(spark):

@@ -68,3 +68,22 @@ def test_checked_sum_fails_on_overflow_whatever_the_ansi_setting(spark):
                 df.groupBy("g").agg(checked_sum(F.col("v")).alias("s")).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_top_labelled_senders_of_a_small_table(spark):
+    """Two invented senders: one with two owners, one without a label on this chain."""
+    from datetime import datetime
+    from decimal import Decimal
+
+    from chainlens.constants import MAINNET_USDC
+    from chainlens.plans.transfers import top_labelled_senders
+    when, token = datetime(2025, 12, 1), bytes.fromhex(MAINNET_USDC[2:])
+    moved = [("ethereum", token, when, when.date(), b"a", Decimal(5)), ("ethereum", token, when, when.date(), b"a", Decimal(7)),
+             ("ethereum", token, when, when.date(), b"b", Decimal(50)), ("base", token, when, when.date(), b"a", Decimal(9))]
+    transfers = spark.createDataFrame(moved, "blockchain string, contract_address binary, block_time timestamp, "
+                                             "block_month date, from_address binary, amount_raw decimal(38,0)")
+    owners = spark.createDataFrame([("ethereum", b"a", "Exchange", None), ("ethereum", b"a", "Fund", "Safe"), ("base", b"b", "X", None)],
+                                   "blockchain string, address binary, account_owner string, contract_name string")
+    rows = top_labelled_senders(transfers, owners).collect()
+    assert [(bytes(r.sender), r.account_owner, r.tx_count, r.total_sent) for r in rows] == [
+        (b"a", "Exchange", 2, 12), (b"a", "Fund", 2, 12)]

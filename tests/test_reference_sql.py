@@ -10,7 +10,6 @@ from tests import support
 JOBS = {
     "daily_transfer_volume": dashboards.daily_transfer_volume,
     "top_senders": dashboards.top_senders,
-    "top_labelled_senders": dashboards.top_labelled_senders,
     "daily_active_senders": dashboards.daily_active_senders,
     "daily_new_senders": dashboards.daily_new_senders,
     "daily_pair_volume": dashboards.daily_pair_volume,

@@ -120,3 +120,9 @@ def test_headers_refuse_hex_text_block_numbers(spark):
     wanted = spark.createDataFrame([("0x10",)], "block_number string")
     with pytest.raises(TypeError, match="integer block numbers"):
         rpc.rpc_block_headers(wanted, "replay:///nowhere")
+
+
+def test_refused_requests_are_repeated(monkeypatch):
+    answers = [(429, ""), (200, "[]")]
+    monkeypatch.setattr(rpc, "post", lambda *_: answers.pop(0))
+    assert rpc._Paced("http://node.example", 0, 1, 0, 1).answer(rpc.headers_request([1])) == "[]"
