@@ -81,17 +81,18 @@ def calibrate(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(choices[int(np.argmin(losses))])
 
 
-def train(docs: DataFrame, per_language: int = 600) -> LanguageModel:
+def train(docs: DataFrame, per_language: int = 600, most_rows: int = 2400) -> LanguageModel:
     """Fit a model to ``text`` and ``lang``; rows with null in either are left out.
 
     Document frequencies come from all rows. The regression is fitted on about
-    ``per_language`` rows of each language, chosen by a hash of the text; a
-    fifth of them sets the temperature. Without rows the model knows no language.
+    ``per_language`` rows of each language, fewer if that makes more than
+    ``most_rows`` in all, chosen by a hash of the text; a fifth of them sets the temperature. Without rows the model knows no language.
     """
     ship_package(docs.sparkSession)
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     counts = {row.lang: row.n for row in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(counts)
+    per_language = min(per_language, most_rows / max(1, len(languages)))
     idf = inverse_frequencies(*document_frequencies(known, "text", letter_ngrams, 1 << SLOT_BITS))
     if not languages:
         return LanguageModel([], idf, np.zeros((len(idf) + 1, 0), np.float32))
