@@ -33,6 +33,8 @@ COMMON_BITS = 22
 #: Segments for each one that a pair may differ in: fine ones for rare shingles, coarse ones for common.
 RARE_SEGMENTS = 8
 BLOCK = 4096
+#: So many of its smallest open keys come with each set, by which a pair that shares many keys is put out about once.
+FIRST_KEYS = 8
 
 
 class Similarity:
@@ -217,7 +219,8 @@ def remaining_pairs(shared: DataFrame, links: DataFrame, sketches: DataFrame, li
     """Pairs that share a key, whose sketches are near, and that ``links`` don't connect yet.
 
     A key with more than ``block`` sets is dealt out in blocks, and each two
-    blocks meet in a group of their own; only near pairs are put out.
+    blocks meet in a group of their own. Only near pairs are put out, and not
+    where a smaller key is known to bring the same two sets together.
     """
     parts = materialize(connected_components(links), "parts")
     member = shared.join(parts, F.col("set_id") == F.col("node"), "left").select(
@@ -230,10 +233,13 @@ def remaining_pairs(shared: DataFrame, links: DataFrame, sketches: DataFrame, li
                             "open-keys")
     blocks = F.ceil(F.col("size") / block).cast("int")
     own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
-    rows = (member.join(open_keys, F.col("key") == F.col("open_key")).select("key", "set_id", "part", own.alias("own"), blocks.alias("blocks"))
-            .join(sketches, "set_id")
+    rows = materialize(member.join(open_keys, F.col("key") == F.col("open_key"))
+                       .select("key", "set_id", "part", own.alias("own"), blocks.alias("blocks")), "open-members")
+    firsts = rows.groupBy("set_id").agg(F.slice(F.sort_array(F.collect_list("key")), 1, FIRST_KEYS).alias("first_keys"))
+    rows = (rows.join(sketches.join(firsts, "set_id"), "set_id")
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "set_id", "part", "n", "short"))
+            .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "set_id", "part", "n", "short",
+                    "first_keys"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, rows, found = None, [], set()
@@ -258,17 +264,22 @@ def pairs_of(found: set[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def near_pairs(rows: list, group: tuple | None, limit: Similarity) -> set[tuple[int, int]]:
-    """Pairs of rows ``(block, set_id, part, size, sketch)`` of different parts whose sketches allow them to be similar."""
+    """Pairs of rows ``(block, set_id, part, size, sketch, first_keys)`` of different parts whose sketches allow them to be similar.
+
+    Left out are pairs whose first keys share one smaller than the group's: they are found there.
+    """
     if len(rows) < 2:
         return set()
     blocks, ids, parts, sizes = (np.array([row[i] for row in rows]) for i in range(4))
     sketches = np.frombuffer(b"".join(row[4] for row in rows), np.uint64).reshape(len(rows), -1)
+    earlier = [{key for key in row[5] if key < group[0]} for row in rows]
     found = set()
     for at in range(len(rows) - 1):
         others = np.flatnonzero((parts[at + 1:] != parts[at]) & ((blocks[at + 1:] != blocks[at]) | (group[1] == group[2]))) + at + 1
         bits = np.bitwise_count(sketches[others] ^ sketches[at]).sum(1, np.int64)
         near = others[bits <= limit.may_differ(sizes[others], sizes[at])]
-        found.update((min(int(ids[at]), int(x)), max(int(ids[at]), int(x))) for x in ids[near])
+        found.update((min(int(ids[at]), int(ids[x])), max(int(ids[at]), int(ids[x]))) for x in near
+                     if earlier[at].isdisjoint(earlier[x]))
     return found
 
 
