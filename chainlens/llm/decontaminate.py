@@ -8,8 +8,11 @@ a part of its items, so what is broadcast stays bounded.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,19 +31,24 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class WindowIndex:
-    """The word windows of some benchmark items."""
+    """The word windows of some benchmark items, in arrays sorted by hash."""
 
     def __init__(self, items: list[tuple[int, str]], size: int = WINDOW_WORDS):
         self.numbers: dict[bytes, int] = {}
-        windows: dict[int, dict[tuple[int, ...], set[int]]] = {}
-        for item, text in items:
-            ids = [self.numbers.setdefault(word, len(self.numbers) + 1) for word in words_of(text)]
-            length = min(size, len(ids))
-            for start in range(len(ids) - length + 1 if ids else 0):
-                windows.setdefault(length, {}).setdefault(tuple(ids[start:start + length]), set()).add(item)
-        self.windows = windows
-        self.hashes = {length: np.unique([self._hash(np.array(w, np.uint64), length)[0] for w in found])
-                       for length, found in windows.items()}
+        numbered = [np.array([self.numbers.setdefault(word, len(self.numbers) + 1) for word in words_of(text)], np.uint64)
+                    for _, text in items]
+        self.words = np.concatenate([np.empty(0, np.uint64), *numbered])
+        lengths = np.array([len(ids) for ids in numbered], np.int64)
+        firsts = np.cumsum(lengths) - lengths
+        self.windows = {}
+        for length in {min(size, n) for n in lengths.tolist() if n}:
+            chosen = [i for i, n in enumerate(lengths.tolist()) if min(size, n) == length]
+            counts = lengths[chosen] - length + 1
+            hashes = np.concatenate([self._hash(numbered[i], length) for i in chosen])
+            starts = _ranges(firsts[chosen], counts)
+            owners = np.repeat(np.array([items[i][0] for i in chosen], np.int64), counts)
+            order = np.argsort(hashes, kind="stable")
+            self.windows[length] = hashes[order], starts[order], owners[order]
 
     @staticmethod
     def _hash(ids: np.ndarray, length: int) -> np.ndarray:
@@ -57,19 +65,40 @@ class WindowIndex:
         ids = np.fromiter((self.numbers.get(word, 0) for word in words), np.uint64, len(words))
         unknown = np.concatenate([[0], np.cumsum(ids == 0)])
         ranges, items = [], set()
-        for length, found in self.windows.items():
+        for length, (hashes, at, owners) in self.windows.items():
             if length > len(ids):
                 continue
             starts = np.flatnonzero(unknown[length:] == unknown[:-length])
-            if len(starts):
-                starts = starts[np.isin(self._hash(ids, length)[starts], self.hashes[length])]
-            for start in starts.tolist():
-                if owners := found.get(tuple(ids[start:start + length].tolist())):
-                    ranges.append((start, start + length - 1))
-                    items |= owners
+            if not len(starts):
+                continue
+            own = self._hash(ids, length)[starts]
+            low = np.searchsorted(hashes, own)
+            counts = np.searchsorted(hashes, own, "right") - low
+            starts, found = np.repeat(starts, counts), _ranges(low, counts)
+            same = np.ones(len(found), bool)
+            for k in range(length):
+                same &= self.words[at[found] + k] == ids[starts + k]
+            ranges += [(start, start + length - 1) for start in np.unique(starts[same]).tolist()]
+            items.update(np.unique(owners[found[same]]).tolist())
         return {"n_words": len(words), "ranges": merge_ranges(ranges), "item_ids": sorted(items)}
 
 
+def _ranges(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each first number, as many successive numbers as its count says."""
+    return np.repeat(firsts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+
+
+_latest: dict[str, WindowIndex] = {}
+
+
+def _index(name: str, items) -> WindowIndex:
+    """This worker's index of the broadcast items; only the latest one is kept."""
+    if name not in _latest:
+        _latest.clear()
+        _latest[name] = WindowIndex(items.value)
+    return _latest[name]
+
+
 def merge_ranges(ranges: list[tuple[int, int]]) -> list[dict]:
     """Disjoint ranges that cover the same positions, in order."""
     merged: list[dict] = []
@@ -95,14 +124,17 @@ def benchmark_hits(text: Column, benchmark: DataFrame, block_bytes: int = 32_000
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        found = _pass(text, [tuple(row) for row in part.collect()], found)
+        rows = [tuple(row) for row in part.collect()]
+        found = _pass(text, benchmark.sparkSession.sparkContext.broadcast(rows), found)
     return found
 
 
-def _pass(text: Column, items: list[tuple[int, str]], earlier: Column | None) -> Column:
+def _pass(text: Column, items: Broadcast, earlier: Column | None) -> Column:
     """Look up some items, and add what earlier passes have found."""
+    name = uuid.uuid4().hex
+
     def run(texts: pa.Array, *before: pa.Array) -> pa.Array:
-        index = WindowIndex(items)
+        index = _index(name, items)
         hits = [index.hits(text) for some in texts_of(texts) for text in some]
         for hit, other in zip(hits, before[0].to_pylist() if before else ()):
             hit["ranges"] = merge_ranges([(r["first"], r["last"]) for r in hit["ranges"] + other["ranges"]])
