@@ -18,7 +18,8 @@ from chainlens.plans.common import TRANSFER_ROW_KEY, checked_sum, distinct_rows,
 
 def _movements(transfers: DataFrame, token: str | None = None) -> DataFrame:
     """One credit row per recipient and one debit row per sender of each distinct row with an amount."""
-    rows = distinct_rows(token_rows(transfers, token, None).filter(F.col("amount_raw").isNotNull()), TRANSFER_ROW_KEY)
+    rows = distinct_rows(token_rows(transfers, token, None).filter(F.col("amount_raw").isNotNull()), TRANSFER_ROW_KEY,
+                         "contract_address", "block_time", "from_address", "to_address", "amount_raw")
     sides = F.array(
         F.struct(F.col("to_address").alias("address"), F.col("amount_raw").alias("delta"),
                  F.lit(1).alias("is_in"), F.lit(0).alias("is_out")),
@@ -62,8 +63,9 @@ def holder_counts_daily(transfers: DataFrame) -> DataFrame:
          - F.when(F.coalesce(prev, zero_decimal()) > 0, 1).otherwise(0)).alias("delta"))
     per_day = crossings.groupBy("blockchain", "token_address", "day").agg(F.sum("delta").alias("delta"))
     # Copies share their day, so the token days need no row deduplication, only a combined distinct.
-    token_days = transfers.where("amount_raw IS NOT NULL").select("blockchain", F.col("contract_address").alias("token_address"),
-                                  utc_day(F.col("block_time")).alias("day")).distinct()
+    token_days = (transfers.where("amount_raw IS NOT NULL")
+                  .select("blockchain", F.col("contract_address").alias("token_address"), utc_day(F.col("block_time")).alias("day"))
+                  .distinct())
     running = (Window.partitionBy("blockchain", "token_address").orderBy("day")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (token_days.join(per_day, ["blockchain", "token_address", "day"], "left")
@@ -77,7 +79,7 @@ def token_supply_daily(transfers: DataFrame) -> DataFrame:
     # Copies agree on every column, so mint and burn rows are picked before the deduplicating shuffle.
     rows = distinct_rows(transfers.filter(
         F.col("amount_raw").isNotNull() & ((F.col("from_address") == zero) | (F.col("to_address") == zero))),
-        TRANSFER_ROW_KEY)
+        TRANSFER_ROW_KEY, "contract_address", "block_time", "from_address", "to_address", "amount_raw")
     daily = (rows.groupBy("blockchain", F.col("contract_address").alias("token_address"),
                           utc_day(F.col("block_time")).alias("day"))
              .agg(checked_sum(F.when(F.col("from_address") == zero, F.col("amount_raw"))

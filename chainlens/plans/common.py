@@ -28,9 +28,13 @@ def since_filter(since, time_col: str = "block_time", month_col: str = "block_mo
     return (F.col(time_col) >= utc_midnight(since)) & (F.col(month_col) >= F.lit(first_of_month(since)))
 
 
-def distinct_rows(df: DataFrame, key: list[str]) -> DataFrame:
-    """Drop exact copies, using the columns that identify a row (copies agree on all columns)."""
-    return df.dropDuplicates(key)
+def distinct_rows(df: DataFrame, key: list[str], *columns: str) -> DataFrame:
+    """The ``key`` and ``columns`` of each row, without exact copies; all columns if none are named.
+
+    Copies agree on all columns, so comparing what a plan needs and the columns
+    that identify a row is enough, and Spark does it by hash, without sorting.
+    """
+    return (df.select(*key, *[c for c in columns if c not in key]) if columns else df).distinct()
 
 
 def strict_amount(c: Column, what: str = "amount_raw") -> Column:

@@ -60,7 +60,8 @@ def address_pagerank(transfers: DataFrame, token: str = MAINNET_USDC, chain: str
     """
     spark = transfers.sparkSession
     ensure_checkpoint_dir(spark)
-    rows = _graph_rows(distinct_rows(token_rows(transfers, token, chain), TRANSFER_ROW_KEY), None, None)
+    moved = distinct_rows(token_rows(transfers, token, chain), TRANSFER_ROW_KEY, "from_address", "to_address")
+    rows = _graph_rows(moved, None, None)
     nodes = materialize(_nodes(rows), "graph-nodes")
     n = nodes.count()
     if n == 0:

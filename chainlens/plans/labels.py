@@ -33,7 +33,7 @@ def owner_daily_netflow(transfers: DataFrame, owners: DataFrame, token: str = MA
     owner_map = (owners.filter(F.col("blockchain") == F.lit(chain))
                  .select("address", normalized_owner(F.col("account_owner")).alias("owner")).distinct())
     pairs = (distinct_rows(token_rows(transfers, token, chain).filter(F.col("amount_raw").isNotNull()),
-                           TRANSFER_ROW_KEY)
+                           TRANSFER_ROW_KEY, "block_time", "from_address", "to_address", "amount_raw")
              .groupBy(utc_day(F.col("block_time")).alias("day"), "from_address", "to_address")
              .agg(checked_sum(F.col("amount_raw")).alias("amount")))
     # Each pair is unpivoted into its two ends, so one scan and one join match both sides to owners.

@@ -23,6 +23,7 @@ from chainlens.plans.common import TRADE_ROW_KEY, TRANSFER_ROW_KEY, distinct_row
 from chainlens.session import materialize
 
 CATEGORIES = ("exchange", "bridge", "fund", "market_maker", "bot", "individual")
+TRAIN_PARTITIONS = 16
 
 
 def _log1p(c):
@@ -32,7 +33,8 @@ def _log1p(c):
 def address_features(transfers: DataFrame, trades: DataFrame, chain: str = "ethereum") -> DataFrame:
     """One row per address seen on the chain, with numeric behaviour features."""
     zero = literal_bytes(ZERO_ADDRESS)
-    rows = distinct_rows(transfers.filter(F.col("blockchain") == F.lit(chain)), TRANSFER_ROW_KEY)
+    rows = distinct_rows(transfers.filter(F.col("blockchain") == F.lit(chain)), TRANSFER_ROW_KEY,
+                         "contract_address", "block_time", "from_address", "to_address", "amount_raw")
     amount = F.log10(F.col("amount_raw").cast("double") + F.lit(1.0))
     sent = rows.groupBy(F.col("from_address").alias("address")).agg(
         F.count(F.lit(1)).alias("sent"), F.count_distinct("to_address").alias("recipients"),
@@ -48,7 +50,7 @@ def address_features(transfers: DataFrame, trades: DataFrame, chain: str = "ethe
         F.count_distinct("contract_address").alias("tokens_received"),
         F.avg(amount).alias("avg_log_received"),
         F.sum(F.when(F.col("from_address") == zero, 1).otherwise(0)).alias("mints"))
-    tr = distinct_rows(trades, TRADE_ROW_KEY)
+    tr = distinct_rows(trades, TRADE_ROW_KEY, "tx_from", "token_pair", "project", "amount_usd", "block_time")
     traded = tr.groupBy(F.col("tx_from").alias("address")).agg(
         F.count(F.lit(1)).alias("trades"), F.count_distinct("token_pair").alias("trade_pairs"),
         F.count_distinct("blockchain").alias("trade_chains"), F.count_distinct("project").alias("trade_projects"),
@@ -80,7 +82,9 @@ def address_category_model(transfers: DataFrame, trades: DataFrame, owners: Data
     counts = {r["category"]: r["count"] for r in train.groupBy("category").count().collect()}
     total = sum(counts.values())
     weight = F.create_map(*[x for c, n in counts.items() for x in (F.lit(c), F.lit(total / (len(counts) * n)))])
-    train = train.withColumn("w", weight[F.col("category")])
+    # The forest draws its samples by position, so rows are put in an order that does not depend on how they were stored.
+    train = (train.withColumn("w", weight[F.col("category")])
+             .repartition(TRAIN_PARTITIONS, "address").sortWithinPartitions("address"))
     indexer = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc")
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="w", numTrees=num_trees,

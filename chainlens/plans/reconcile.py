@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.functions.hexcodec import literal_bytes
-from chainlens.plans.common import distinct_rows
 
 
 def _status(both_equal: Column) -> Column:
@@ -37,11 +36,9 @@ def reconcile_transfers(indexed: DataFrame, expected: DataFrame, token: str, fro
                    F.struct("block_number", "from_address", "to_address", "amount_raw").alias("_i")))
     # The chain is fixed, so (tx_hash, evt_index) identifies a row; deduplicating on it leaves the
     # rows partitioned the way the full outer join needs them.
-    exp = (distinct_rows(expected.filter((F.col("blockchain") == F.lit(chain))
-                                         & (F.col("contract_address") == literal_bytes(token))
-                                         & in_range(F.col("block_number")))
-                         .select("tx_hash", "evt_index", "block_number", "from_address", "to_address", "amount_raw"),
-                         ["tx_hash", "evt_index"])
+    exp = (expected.filter((F.col("blockchain") == F.lit(chain)) & (F.col("contract_address") == literal_bytes(token))
+                           & in_range(F.col("block_number")))
+           .dropDuplicates(["tx_hash", "evt_index"])
            .select("tx_hash", F.col("evt_index").alias("log_index"),
                    F.struct("block_number", "from_address", "to_address", "amount_raw").alias("_e")))
     joined = idx.join(exp, ["tx_hash", "log_index"], "full_outer")
@@ -54,9 +51,8 @@ def reconcile_swaps_to_trades(swaps: DataFrame, trades: DataFrame, pool: str, ch
     """Classify every swap key of a pool against the warehouse's trades of that pool, by block time."""
     idx = (swaps.filter(F.col("pool_address") == literal_bytes(pool))
            .select("tx_hash", "log_index", F.col("block_time").alias("_i")))
-    exp = (distinct_rows(trades.filter((F.col("blockchain") == F.lit(chain))
-                                       & (F.col("project_contract_address") == literal_bytes(pool)))
-                         .select("tx_hash", "evt_index", "block_time"), ["tx_hash", "evt_index"])
+    exp = (trades.filter((F.col("blockchain") == F.lit(chain)) & (F.col("project_contract_address") == literal_bytes(pool)))
+           .dropDuplicates(["tx_hash", "evt_index"])
            .select("tx_hash", F.col("evt_index").alias("log_index"), F.col("block_time").alias("_e")))
     joined = idx.join(exp, ["tx_hash", "log_index"], "full_outer")
     return joined.select("tx_hash", "log_index", _status(F.col("_i") == F.col("_e")).alias("status"))

@@ -77,7 +77,8 @@ def daily_named_trader_volume(trades: DataFrame, ens: DataFrame, as_of=None, pai
 
 def pair_daily_volume(trades: DataFrame) -> DataFrame:
     """Distinct trades and USD volume per chain, project, merged pair and UTC day."""
-    rows = distinct_rows(trades.filter(F.col("token_pair").isNotNull()), TRADE_ROW_KEY)
+    rows = distinct_rows(trades.filter(F.col("token_pair").isNotNull()), TRADE_ROW_KEY,
+                         "project", "token_pair", "block_time", "amount_usd")
     return (rows.groupBy("blockchain", "project", merged_pair(F.col("token_pair")).alias("pair"),
                          utc_day(F.col("block_time")).alias("day"))
             .agg(F.count(F.lit(1)).alias("trades"), F.sum("amount_usd").alias("volume_usd")))
@@ -92,7 +93,8 @@ def pair_daily_traders(trades: DataFrame) -> DataFrame:
 
 def project_market_share(trades: DataFrame) -> DataFrame:
     """Each project's share of its chain's daily USD volume (priced trades only)."""
-    rows = distinct_rows(trades.filter(F.col("amount_usd").isNotNull()), TRADE_ROW_KEY)
+    rows = distinct_rows(trades.filter(F.col("amount_usd").isNotNull()), TRADE_ROW_KEY,
+                         "project", "block_time", "amount_usd")
     daily = (rows.groupBy("blockchain", utc_day(F.col("block_time")).alias("day"), "project")
              .agg(F.sum("amount_usd").alias("volume_usd")))
     total = F.sum("volume_usd").over(Window.partitionBy("blockchain", "day"))
@@ -101,7 +103,7 @@ def project_market_share(trades: DataFrame) -> DataFrame:
 
 def trader_daily_activity(trades: DataFrame) -> DataFrame:
     """Per trader and UTC day: distinct trades, pairs as written, chains and USD volume."""
-    rows = distinct_rows(trades, TRADE_ROW_KEY)
+    rows = distinct_rows(trades, TRADE_ROW_KEY, "tx_from", "token_pair", "block_time", "amount_usd")
     return (rows.groupBy("tx_from", utc_day(F.col("block_time")).alias("day"))
             .agg(F.count(F.lit(1)).alias("trades"), F.count_distinct("token_pair").alias("pairs"),
                  F.count_distinct("blockchain").alias("chains"), F.sum("amount_usd").alias("volume_usd")))

@@ -108,7 +108,8 @@ def scan_months(transfers: DataFrame, from_month="2025-11-01") -> DataFrame:
 def counterparty_pairs(transfers: DataFrame, token: str = MAINNET_USDC, chain: str = "ethereum",
                        since="2025-11-01", limit: int = 50) -> DataFrame:
     """Most frequent ordered sender-recipient pairs since a date, with the amount moved."""
-    rows = distinct_rows(token_rows(transfers, token, chain).filter(since_filter(since)), TRANSFER_ROW_KEY)
+    rows = distinct_rows(token_rows(transfers, token, chain).filter(since_filter(since)), TRANSFER_ROW_KEY,
+                         "from_address", "to_address", "amount_raw")
     return (rows.groupBy("from_address", "to_address")
             .agg(F.count(F.lit(1)).alias("transfers"), checked_sum(F.col("amount_raw")).alias("total_raw"))
             .orderBy(F.col("transfers").desc(), F.col("total_raw").desc_nulls_last(),
@@ -125,7 +126,7 @@ def large_transfers(transfers: DataFrame, token: str = MAINNET_USDC, chain: str
 
 def daily_token_volume(transfers: DataFrame) -> DataFrame:
     """Per chain, token and UTC day: distinct rows, distinct senders and raw volume."""
-    rows = distinct_rows(transfers, TRANSFER_ROW_KEY)
+    rows = distinct_rows(transfers, TRANSFER_ROW_KEY, "contract_address", "block_time", "from_address", "amount_raw")
     return (rows.groupBy("blockchain", F.col("contract_address").alias("token_address"),
                          utc_day(F.col("block_time")).alias("day"))
             .agg(F.count(F.lit(1)).alias("transfers"), F.count_distinct("from_address").alias("distinct_senders"),
@@ -134,7 +135,7 @@ def daily_token_volume(transfers: DataFrame) -> DataFrame:
 
 def daily_transfer_tx_counts(transfers: DataFrame, token: str | None = None, chain: str = "ethereum") -> DataFrame:
     """Per token and day: rows, distinct transactions, and transactions with two or more rows."""
-    rows = distinct_rows(token_rows(transfers, token, chain), TRANSFER_ROW_KEY)
+    rows = distinct_rows(token_rows(transfers, token, chain), TRANSFER_ROW_KEY, "contract_address", "block_time")
     per_tx = (rows.groupBy(F.col("contract_address").alias("token_address"),
                            utc_day(F.col("block_time")).alias("day"), "tx_hash")
               .agg(F.count(F.lit(1)).alias("_n")))

@@ -87,3 +87,8 @@ def test_top_labelled_senders_of_a_small_table(spark):
     rows = top_labelled_senders(transfers, owners).collect()
     assert [(bytes(r.sender), r.account_owner, r.tx_count, r.total_sent) for r in rows] == [
         (b"a", "Exchange", 2, 12), (b"a", "Fund", 2, 12)]
+
+
+def test_repeated_rows_are_dropped_without_sorting(spark, sf001):
+    for job in (dashboards.daily_token_volume, dashboards.token_balances, dashboards.trader_daily_activity):
+        assert "SortAggregate" not in plan_text(job(spark, sf001))
