@@ -65,24 +65,34 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 _scopes = threading.local()
 
 
-def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+#: Makes Spark delete the shuffle files of a query when it ends, not when the driver collects garbage.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def materialize(df: DataFrame, purpose: str = "stage", outlive: bool = False) -> DataFrame:
     """Write ``df`` once as Parquet under the shared root and read it back.
 
     This cuts the lineage like a reliable checkpoint, but computes the plan
     only once and stores it columnar, so later reads are vectorised. Inside
-    :func:`scratch_scope` the table is removed when the scope closes.
+    :func:`scratch_scope` the table is removed when the scope closes; with
+    ``outlive`` it belongs to the scope around that one, if any.
     """
-    return materialize_with_path(df, purpose)[0]
+    return materialize_with_path(df, purpose, outlive)[0]
 
 
-def materialize_with_path(df: DataFrame, purpose: str = "stage") -> tuple[DataFrame, str]:
+def materialize_with_path(df: DataFrame, purpose: str = "stage", outlive: bool = False) -> tuple[DataFrame, str]:
     """:func:`materialize`, also returning the table's folder (for :func:`remove_tables`)."""
     spark = df.sparkSession
     path = f"{shared_root(spark)}/chainlens-tmp/{purpose}-{uuid.uuid4().hex[:12]}"
-    open_scopes = getattr(_scopes, "stack", None)
-    if open_scopes:
-        open_scopes[-1].append(path)
-    df.write.parquet(path)
+    open_scopes = getattr(_scopes, "stack", [])
+    if len(open_scopes) > outlive:
+        open_scopes[-1 - outlive].append(path)
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
     return spark.read.parquet(path), path
 
 
