@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from chainlens.llm.shingles import mix, shingles
 from chainlens.llm.workers import ship_package, texts_of
 from chainlens.operators.components import connected_components
-from chainlens.session import materialize
+from chainlens.session import materialize, scratch_scope
 
 SKETCH_BITS = 1024
 SHORT_BITS = 512
@@ -95,26 +95,41 @@ def segment_keys(found: np.ndarray, common: np.ndarray, band: int, differ: int)
     return mix(content[:coarse] + mix((used[:coarse] + (band << 40)).astype(np.uint64)))
 
 
-def common_places(texts: DataFrame, words: int) -> np.ndarray:
-    """Which of ``2 ** COMMON_BITS`` hash places hold shingles that are frequent in some part of the texts.
+def described(rows: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
+    """``id, text_id, n, set_id, sketch, short`` of each of ``rows(id, text)``, and the common places.
 
-    This only decides how well texts are kept apart, never which pairs are
-    found. Each task reports places far above its own mean; the driver gets one bit each.
+    These are the bits of ``2 ** COMMON_BITS`` hash places that hold shingles which are frequent in some part of the
+    texts. They only decide how well texts are kept apart, never which pairs are found. Each task reports places
+    far above its own mean, as rows ``part, bit`` of the same table; the driver gets one bit each.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COMMON_BITS, np.int32)
+    ids = rows.select("id", F.xxhash64("text").alias("text_id"), "text")
+    columns = (f"id {rows.schema['id'].dataType.simpleString()}, text_id bigint, n bigint, set_id bigint, sketch binary, "
+               "short binary, part bigint, bit bigint")
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, id_type = np.zeros(1 << COMMON_BITS, np.int32), pa.null()
         for batch in batches:
-            for some in texts_of(batch[0]):
-                places = [shingles(text, words) >> np.uint64(64 - COMMON_BITS) for text in some]
-                np.add.at(total, np.concatenate(places).astype(np.int64), 1)
+            told, id_type = [], batch[0].type
+            for some in texts_of(batch[2]):
+                sets = [shingles(text, words) for text in some]
+                np.add.at(total, (np.concatenate(sets) >> np.uint64(64 - COMMON_BITS)).astype(np.int64), 1)
+                told += [(len(found), set_id(found), sketch(found), sketch(found, SHORT_BITS)) for found in sets]
+            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            yield table([batch[0], batch[1], *(pa.array([row[i] for row in told], kind) for i, kind in enumerate(kinds)),
+                         *(pa.nulls(len(told), pa.int64()) for _ in "pb")])
         places = np.flatnonzero(total >= 8 + 4 * total.mean())
-        yield pa.RecordBatch.from_arrays([pa.array(places >> 6), pa.array(np.int64(1) << (places & 63))], names=["part", "bit"])
+        if len(places):
+            yield table([*(pa.nulls(len(places), kind) for kind in (id_type, pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())),
+                         pa.array(places >> 6), pa.array(np.int64(1) << (places & 63))])
+
+    def table(arrays: list[pa.Array]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(arrays, names=["id", "text_id", "n", "set_id", "sketch", "short", "part", "bit"])
 
-    bits = texts.mapInArrow(count, "part bigint, bit bigint").groupBy("part").agg(F.bit_or("bit").alias("bits")).collect()
+    found = materialize(ids.mapInArrow(describe, columns), "described", outlive=True)
     parts = np.zeros(1 << COMMON_BITS - 6, np.int64)
-    for row in bits:
+    for row in found.where("part IS NOT NULL").groupBy("part").agg(F.bit_or("bit").alias("bits")).collect():
         parts[row.part] = row.bits
-    return parts
+    return found.where("part IS NULL").drop("part", "bit"), parts
 
 
 @cache
@@ -187,6 +202,11 @@ def differing_bits(a: Column, b: Column) -> Column:
 
 def verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, limit: Similarity) -> DataFrame:
     """The ``pairs(a, b)`` of set ids that are similar: by their sketches, then by their whole sets."""
+    with scratch_scope(pairs.sparkSession):
+        return materialize(_verified(pairs, sketches, texts, limit), "links", outlive=True)
+
+
+def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, limit: Similarity) -> DataFrame:
     most = F.floor((100 - limit.percent) * (F.col("n_a") + F.col("n_b")) / (100 + limit.percent))
     pairs = materialize(pairs.distinct(), "pairs")
     near = pairs
@@ -212,7 +232,7 @@ def verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, limit: Sim
     compare.__annotations__ = {"a": pa.Array, "b": pa.Array, "return": pa.Array}
     for side in "ab":
         near = near.join(sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-    return materialize(near.where(F.arrow_udf(compare, "boolean")("set_a", "set_b")).select("a", "b"), "links")
+    return near.where(F.arrow_udf(compare, "boolean")("set_a", "set_b")).select("a", "b")
 
 
 def remaining_pairs(shared: DataFrame, links: DataFrame, sketches: DataFrame, limit: Similarity, block: int = BLOCK) -> DataFrame:
@@ -296,19 +316,16 @@ def link_near_copies(docs: DataFrame, percent: int = 80, words: int = 5, row_id:
     limit = Similarity(percent, words)
     rows = docs.select(F.col(row_id).alias("id"), F.col(text).alias("text"))
 
-    def describe(texts: pa.Array) -> pa.Array:
-        found = [(len(f), set_id(f), sketch(f), sketch(f, SHORT_BITS)) for some in texts_of(texts) for f in (shingles(t, words) for t in some)]
-        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in
-                                           enumerate((pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
-                                          names=["n", "set_id", "sketch", "short"])
+    with scratch_scope(docs.sparkSession):
+        told, common = described(rows, limit.words)
+        linked = materialize(_components_of_sets(rows.select("text"), told, common, limit), "component-ids", outlive=True)
+    return (told.join(linked, (F.col("n") > 0) & (F.col("set_id") == F.col("of_set")), "left")
+            .select(F.col("id").alias(row_id), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")))
 
-    describe.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    told = rows.select("id", F.xxhash64("text").alias("text_id"),
-                       F.arrow_udf(describe, "struct<n:bigint,set_id:bigint,sketch:binary,short:binary>")("text").alias("d"))
-    told = materialize(told.select("id", "text_id", "d.*"), "described")
 
-    texts = rows.select("text")
-    shared = materialize(shared_keys(offered_keys(texts, limit, common_places(texts, words))), "shared-keys")
+def _components_of_sets(texts: DataFrame, told: DataFrame, common: np.ndarray, limit: Similarity) -> DataFrame:
+    """``of_set, component_id``: the smallest row id that links lead to from each set."""
+    shared = materialize(shared_keys(offered_keys(texts, limit, common)), "shared-keys")
     sketches = told.join(shared.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]).drop("id")
     sketches = materialize(sketches, "sketches")
     first = shared.where("set_id != hub").select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b"))
@@ -320,7 +337,4 @@ def link_near_copies(docs: DataFrame, percent: int = 80, words: int = 5, row_id:
         F.col("set_id").alias("of_set"), F.coalesce("component", "set_id").alias("part"), "id")
     of_set = materialize(of_set, "sets-of-components")
     least = materialize(of_set.groupBy("part").agg(F.min("id").alias("component_id")), "least-ids")
-    linked = materialize(of_set.join(least, "part").select("of_set", "component_id"), "component-ids")
-    return (told.join(linked, (F.col("n") > 0) & (F.col("set_id") == F.col("of_set")), "left")
-            .select(F.col("id").alias(row_id), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")))
-
+    return of_set.join(least, "part").select("of_set", "component_id")
