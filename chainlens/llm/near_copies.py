@@ -27,6 +27,7 @@ from chainlens.llm.workers import ship_package, texts_of
 from chainlens.operators.components import connected_components
 from chainlens.session import materialize, scratch_scope
 
+#: The fewest bits of a sketch by which a pair is judged before its sets are read; larger sets have one for each shingle.
 SKETCH_BITS = 1024
 SHORT_BITS = 512
 COMMON_BITS = 22
@@ -73,6 +74,19 @@ def sketch(found: np.ndarray, bits: int = SKETCH_BITS) -> bytes:
     return np.packbits(np.bincount(found % np.uint64(bits), minlength=bits).astype(np.uint8) & 1).tobytes()
 
 
+def full_sketch(found: np.ndarray) -> bytes:
+    """A sketch that grows with the set, in powers of two, so that it tells large sets apart as well as small ones."""
+    return sketch(found, max(SKETCH_BITS, 1 << len(found).bit_length()))
+
+
+def sketch_distance(a: bytes, b: bytes) -> int:
+    """In how many bits two sketches differ; the longer one is first folded to the length of the shorter."""
+    left, right = (np.frombuffer(x, np.uint64) for x in (a, b))
+    size = min(len(left), len(right))
+    left, right = (np.bitwise_xor.reduce(x.reshape(-1, size), axis=0) for x in (left, right))
+    return int(np.bitwise_count(left ^ right).sum(dtype=np.int64))
+
+
 def segment_keys(found: np.ndarray, common: np.ndarray, band: int, differ: int) -> np.ndarray:
     """Hashes of the ``differ + 1`` first segments of a set's sketch in one band.
 
@@ -113,7 +127,7 @@ def described(rows: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
             for some in texts_of(batch[2]):
                 sets = [shingles(text, words) for text in some]
                 np.add.at(total, (np.concatenate(sets) >> np.uint64(64 - COMMON_BITS)).astype(np.int64), 1)
-                told += [(len(found), set_id(found), sketch(found), sketch(found, SHORT_BITS)) for found in sets]
+                told += [(len(found), set_id(found), full_sketch(found), sketch(found, SHORT_BITS)) for found in sets]
             kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
             yield table([batch[0], batch[1], *(pa.array([row[i] for row in told], kind) for i, kind in enumerate(kinds)),
                          *(pa.nulls(len(told), pa.int64()) for _ in "pb")])
@@ -193,8 +207,7 @@ def shared_keys(keys: DataFrame) -> DataFrame:
 
 def differing_bits(a: Column, b: Column) -> Column:
     def run(a: pa.Array, b: pa.Array) -> pa.Array:
-        left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64) for x in (a, b))
-        return pa.array(np.bitwise_count(left ^ right).sum(1, np.int64))
+        return pa.array([sketch_distance(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.int64())
 
     run.__annotations__ = {"a": pa.Array, "b": pa.Array, "return": pa.Array}
     return F.arrow_udf(run, "bigint")(a, b)

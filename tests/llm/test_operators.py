@@ -92,6 +92,15 @@ def test_near_copies_in_blocks_find_what_hubs_miss(spark):
     assert similar and similar <= found
 
 
+@pytest.mark.parametrize("sizes", [(40, 45), (1000, 1100), (5000, 20_000)])
+def test_sketches_never_differ_in_more_bits_than_sets(sizes):
+    shared, *others = (np.random.default_rng(i).integers(0, 1 << 63, n, np.uint64) for i, n in enumerate((3000, *sizes)))
+    a, b = (np.unique(np.concatenate([shared, other])) for other in others)
+    distance = near_copies.sketch_distance(near_copies.full_sketch(a), near_copies.full_sketch(b))
+    assert 0 < distance <= len(np.setxor1d(a, b))
+    assert near_copies.sketch_distance(near_copies.full_sketch(a), near_copies.full_sketch(a)) == 0
+
+
 def test_near_copies_of_odd_rows(odd):
     rows = near_copies.link_near_copies(odd).collect()
     assert len(rows) == len(ODD)
