@@ -25,7 +25,7 @@ from chainlens.llm.workers import ship_package
 from chainlens.session import materialize
 
 SEGMENT_BITS = 16
-FOUND = "query binary, code binary, distance int"
+FOUND = "size int, query binary, code binary, distance int"
 
 
 def sign_code(vector: Column) -> Column:
@@ -88,44 +88,48 @@ def nearest_codes(vectors: DataFrame, queries: DataFrame, k: int = 10, index_blo
 
     Both have ``vec_id`` and ``embedding``; other columns are ignored. Distance
     is the number of differing signs, ties go to the smaller id, and a query
-    that is itself in ``vectors`` finds itself. Rows with a null id, and those
-    whose vector is null or has another length than the longest, take no part.
-    Repeated rows count as often as they occur among the vectors, and once as queries.
+    that is itself in ``vectors`` finds itself. Only vectors of the same length
+    are compared, so one of an odd length meets no others. Rows with a null id,
+    and those whose vector is null or empty, take no part. Repeated rows count
+    as often as they occur among the vectors, and once as queries.
     """
     ship_package(vectors.sparkSession)
-    size = vectors.agg(F.max(F.size("embedding"))).first()[0] or 0
-    fitting = F.col("vec_id").isNotNull() & (F.size("embedding") == size)
-    coded = materialize(vectors.where(fitting).select("vec_id", sign_code(F.col("embedding")).alias("code")), "codes")
-    asked = materialize(queries.where(fitting).select("vec_id", sign_code(F.col("embedding")).alias("query")).distinct(),
-                        "query-codes")
+    size = F.size("embedding")
+    fitting = F.col("vec_id").isNotNull() & (size > 0)
+    coded = materialize(vectors.where(fitting).select("vec_id", size.alias("size"), sign_code(F.col("embedding")).alias("code")),
+                        "codes")
+    asked = materialize(queries.where(fitting).select("vec_id", size.alias("size"), sign_code(F.col("embedding")).alias("query"))
+                        .distinct(), "query-codes")
     # The k smallest ids of each distinct code suffice; Spark cuts them before the shuffle.
-    first = Window.partitionBy("code").orderBy("vec_id")
+    first = Window.partitionBy("size", "code").orderBy("vec_id")
     index = materialize(coded.withColumn("place", F.row_number().over(first)).where(F.col("place") <= k)
-                        .groupBy("code").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "distinct-codes")
+                        .groupBy("size", "code").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "distinct-codes")
     index_blocks = -(-index.count() // index_block) or 1
-    wanted = asked.select("query").distinct()
+    wanted = asked.select("size", "query").distinct()
     query_blocks = -(-wanted.count() // query_block) or 1
 
     def blocks(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    left = index.select("code", F.col("ids")[0].alias("first_id"),
+    left = index.select("size", "code", F.col("ids")[0].alias("first_id"),
                         F.pmod(F.xxhash64("code"), F.lit(index_blocks)).cast("int").alias("i"), blocks(query_blocks).alias("q"))
-    right = wanted.select("query", F.pmod(F.xxhash64("query"), F.lit(query_blocks)).cast("int").alias("q"),
+    right = wanted.select("size", "query", F.pmod(F.xxhash64("query"), F.lit(query_blocks)).cast("int").alias("q"),
                           blocks(index_blocks).alias("i"))
 
     def search(codes: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if codes.empty or block.empty:
-            return pd.DataFrame({"query": [], "code": [], "distance": []})
+            return pd.DataFrame({"size": [], "query": [], "code": [], "distance": []})
         index = MultiIndex(list(codes["code"]), codes["first_id"].to_numpy())
-        rows = [(query, codes["code"].iat[at], distance) for query in block["query"] for at, distance in index.nearest(query, k)]
-        return pd.DataFrame(rows, columns=["query", "code", "distance"])
-
-    found = left.groupBy("i", "q").cogroup(right.groupBy("i", "q")).applyInPandas(search, FOUND)
-    best = Window.partitionBy("query").orderBy("distance", "vec_id")
-    answers = (found.join(index, "code").select("query", "distance", F.explode("ids").alias("vec_id"))
+        size = codes["size"].iat[0]
+        rows = [(size, query, codes["code"].iat[at], distance)
+                for query in block["query"] for at, distance in index.nearest(query, k)]
+        return pd.DataFrame(rows, columns=["size", "query", "code", "distance"])
+
+    found = left.groupBy("size", "i", "q").cogroup(right.groupBy("size", "i", "q")).applyInPandas(search, FOUND)
+    best = Window.partitionBy("size", "query").orderBy("distance", "vec_id")
+    answers = (found.join(index, ["size", "code"]).select("size", "query", "distance", F.explode("ids").alias("vec_id"))
                .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k))
-    answers = materialize(answers.groupBy("query").agg(F.collect_list(F.struct("rank", "vec_id", "distance")).alias("found")),
-                          "answers")
-    return (asked.withColumnRenamed("vec_id", "query_id").join(answers, "query")
+    answers = materialize(answers.groupBy("size", "query")
+                          .agg(F.collect_list(F.struct("rank", "vec_id", "distance")).alias("found")), "answers")
+    return (asked.withColumnRenamed("vec_id", "query_id").join(answers, ["size", "query"])
             .select("query_id", F.inline("found")))

@@ -152,6 +152,17 @@ def test_code_search_equals_brute_force(spark):
     assert code_search.nearest_codes(df.limit(0), asked.limit(0)).count() == 0
 
 
+def test_vectors_are_compared_with_those_of_their_length(spark):
+    lengths = {i: 24 if i < 30 else 23 for i in range(40)} | {40: 25}
+    vectors = {i: np.random.default_rng(i).standard_normal(n) for i, n in lengths.items()}
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()] + [(41, [])], "vec_id long, embedding array<double>")
+    found = collections.defaultdict(list)
+    for r in code_search.nearest_codes(df, df, 5).orderBy("query_id", "rank").collect():
+        found[r.query_id].append((r.distance, r.vec_id))
+    assert found == {q: sorted((int(((a > 0) != (b > 0)).sum()), i) for i, b in vectors.items() if len(a) == len(b))[:5]
+                     for q, a in vectors.items()}
+
+
 def test_boilerplate_goes_and_copies_stay(spark, odd):
     rows = [(i, f"Menu | Home\nstory {i} " + " ".join(words(i, 20)) + f"\n{'Rare' if i < 3 else i}", "big") for i in range(40)]
     rows += [(100 + i, "copied text\nof two lines", "copies") for i in range(9)]
