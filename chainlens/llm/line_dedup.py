@@ -46,9 +46,10 @@ def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text",
     """``pages`` with boilerplate lines removed from ``text``; all rows and other columns stay.
 
     A page that would lose more than the share ``max_loss`` of its characters
-    is left whole: it is a copy of other pages rather than a page with
-    boilerplate, and removing copies is another operator's work. Null and
-    empty texts stay as they are.
+    is left whole if another page of its host has the same set of lines: its
+    lines are frequent as the page is copied, and removing copies is another
+    operator's work. All other pages lose their boilerplate, even if nothing
+    else is left. Null and empty texts stay as they are.
     """
     found = boilerplate_lines(pages, host, text, max_ratio, min_pages)
     # Written out, so that the join below is planned by the table's true size and a large host can be split.
@@ -59,6 +60,14 @@ def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text",
     kept = F.array_join(F.filter(F.split(body, "\n"), lambda line: ~F.array_contains("lines", F.xxhash64(F.trim(line)))), "\n")
     cleaned = (renamed.join(by_host, F.col(names[host]).eqNullSafe(F.col("host")), "left")
                .withColumn("kept", F.when(F.col("lines").isNotNull(), kept).otherwise(body)))
-    whole = F.length("kept") < (1 - max_loss) * F.length(body)
+    stripped = F.length("kept") < (1 - max_loss) * F.length(body)
+    lines_of_page = F.xxhash64(F.col(names[host]), F.array_sort(F.array_distinct(_line_hashes(body))))
+    copied = (cleaned.where(F.length("kept") < F.length(body)).select(lines_of_page.alias("copied"), stripped.alias("stripped"))
+              .groupBy("copied").agg(F.count(F.lit(1)).alias("n"), F.bool_or("stripped").alias("stripped"))
+              .where("n > 1 AND stripped").select("copied"))
+    copied = materialize(copied, "copied-pages")
+    # Pages that keep most of their text match nothing; their own hashes spread them over the tasks of the join.
+    cleaned = cleaned.join(copied, F.when(stripped, lines_of_page).otherwise(F.xxhash64(body)) == F.col("copied"), "left")
+    whole = stripped & F.col("copied").isNotNull()
     return cleaned.select(*[(F.when(whole, body).otherwise(F.col("kept")) if name == text else F.col(as_name)).alias(name)
                             for name, as_name in names.items()])

@@ -173,6 +173,15 @@ def test_boilerplate_goes_and_copies_stay(spark, odd):
     assert same.columns == odd.columns and sorted(map(str, same.collect())) == sorted(map(str, odd.collect()))
 
 
+def test_pages_that_are_nearly_all_boilerplate_are_cleaned(spark):
+    menu = "Menu | Home | Products | Contact"
+    rows = [(i, f"{menu}\nstory {i} " + " ".join(words(i, 20)), "big") for i in range(40)]
+    rows += [(50, f"{menu}\n{menu}\nhi", "big"), (51, menu, "big"), (52, f"{menu}\nhi", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    clean = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(df).collect()}
+    assert clean == {i: text.replace(f"{menu}\n", "") for i, text, _ in rows} | {51: "", 52: f"{menu}\nhi"}
+
+
 def brute_hits(text, items):
     split = lambda t: "".join(c.lower() if c.isascii() and c.isalpha() else c if c.isdigit() or ord(c) > 127 else " " for c in t or "").split(" ")
     own = [w for w in split(text) if w]
