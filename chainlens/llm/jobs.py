@@ -73,10 +73,16 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
                         (n_hit > 0).alias("contaminated"))
 
 
+def document_of(url: Column) -> Column:
+    """The id of the document that a page shows: the number that ends its URL's path, null if there is none."""
+    return F.regexp_extract(url_rules.path_of(url), r"/(\d+)(?:\.[A-Za-z]+)?/?$", 1).try_cast("long")
+
+
 def judge_page_urls(spark: SparkSession, tables: str) -> DataFrame:
-    """Allow or block the URL of every page: by fixed rules, else by rules mined from the labels of low quality."""
-    labels = read(spark, tables, "labels").select(F.col("doc_id").alias("page_id"), (F.col("quality") == 0).alias("bad"))
-    return url_rules.judge_urls(read(spark, tables, "pages"), labels, URL_RULES)
+    """Allow or block the URL of every page: by fixed rules, else by rules mined from pages whose documents are labelled bad."""
+    labels = read(spark, tables, "labels").select("doc_id", (F.col("quality") == 0).alias("bad"))
+    pages = read(spark, tables, "pages").select("page_id", "url", document_of(F.col("url")).alias("doc_id"))
+    return url_rules.judge_urls(pages, labels, URL_RULES, labelled_by="doc_id")
 
 
 def score_quality(spark: SparkSession, tables: str) -> DataFrame:

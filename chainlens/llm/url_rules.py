@@ -82,10 +82,11 @@ def blocked_by_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str, str]], min_support: float = 0.002,
-               min_confidence: float = 0.8) -> DataFrame:
+               min_confidence: float = 0.8, labelled_by: str = "page_id") -> DataFrame:
     """``page_id, host, path, rule, verdict`` of every row of ``pages``.
 
-    ``labels`` has ``page_id`` and the boolean ``bad``. ``rule`` is the explicit
+    ``labels`` has the boolean ``bad`` and the column ``labelled_by``, by which
+    it belongs to ``pages``. ``rule`` is the explicit
     rule that decided, else null. Null and malformed URLs have an empty host and
     path, and are allowed unless a mined rule blocks them; repeated rows stay.
     """
@@ -93,7 +94,8 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str,
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
     judged = parsed.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     tokens = url_tokens(F.col("host"), F.col("path"))
-    labelled = (parsed.join(labels.where("bad IS NOT NULL").select("page_id", "bad"), "page_id")
+    labelled = (pages.select(F.col(labelled_by).alias("label_id"), host.alias("host"), path.alias("path"))
+                .join(labels.where("bad IS NOT NULL").select(F.col(labelled_by).alias("label_id"), "bad"), "label_id")
                 .select(tokens.alias("tokens"), "bad"))
     key = F.struct("host", "path")
     open_urls = judged.where("found IS NULL").select(key.alias("key")).distinct()

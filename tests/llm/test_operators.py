@@ -262,6 +262,17 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages, labels.limit(0), jobs.URL_RULES).count() == len(urls)
 
 
+def test_urls_are_judged_by_the_labels_of_their_documents(spark, tmp_path):
+    endings = ["", ".html", "/", "?page=2", "#top"]
+    urls = [f"http://{'bad' if doc % 3 == 0 else 'good'}.net/en/{doc}{endings[doc % 5]}" for doc in range(1000, 1090)]
+    spark.createDataFrame([*enumerate(urls), (90, None), (91, "http://good.net/")], "page_id long, url string").write.parquet(
+        str(tmp_path / "pages.parquet"))
+    spark.createDataFrame([(doc, int(doc % 3 > 0)) for doc in [*range(1000, 1060), *range(60)]], "doc_id long, quality int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    rows = {r.page_id: r.verdict for r in jobs.judge_page_urls(spark, str(tmp_path)).collect()}
+    assert rows == {i: "block" if "bad" in url else "allow" for i, url in enumerate(urls)} | {90: "allow", 91: "allow"}
+
+
 def test_quality_of_held_out_rows(spark, sf001, odd):
     found = jobs.score_quality(spark, sf001).join(jobs.read(spark, sf001, "labels"), "doc_id").where("held_out")
     assert found.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.97
