@@ -33,6 +33,7 @@ SYMBOLS = OWN_SYMBOLS + SHARED_SYMBOLS
 FREQUENT_WORDS = 65_536
 STATES = 6
 BATCH_TOKENS = 1_000_000
+PIECE_TOKENS = 1000
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -207,27 +208,40 @@ def batches_of(column: pa.Array) -> Iterator[Batch]:
 
 
 def first_model(sequences: list[np.ndarray], rounds: int = 20) -> Model:
-    """A model fitted to a few sequences, as a start; each begins in a state of its own."""
+    """A model fitted to a few sequences, as a start; each begins in a random state.
+
+    Emissions differ between all states from the outset, as training can't tell equal states apart.
+    """
     random = np.random.default_rng(0)
     counts = np.concatenate([np.ones(STATES), (np.eye(STATES) * 50 + 1).ravel(), np.zeros(STATES * SYMBOLS)])
     for sequence in sequences:
         state = random.integers(STATES)
         counts[STATES * (STATES + 1):].reshape(STATES, SYMBOLS)[state] += np.bincount(sequence, minlength=SYMBOLS)
     model = Model.from_counts(counts)
+    model.emit *= random.uniform(0.5, 1.5, model.emit.shape)
+    model.emit /= model.emit.sum(1, keepdims=True)
     for _ in range(rounds if sequences else 0):
         model = Model.from_counts(model.expected_counts(Batch(sequences)))
     return model
 
 
-def baum_welch(sequences: DataFrame, rounds: int = 3, first_texts: int = 400) -> Model:
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """``piece``: all rows of ``symbols, n_tokens``, cut after every ``PIECE_TOKENS`` symbols of two bytes."""
+    size = 2 * PIECE_TOKENS
+    last = F.floor((F.col("n_tokens") - 1) / PIECE_TOKENS).cast("int")
+    pieces = F.transform(F.sequence(F.lit(0), last), lambda i: F.substring("symbols", i * size + 1, F.lit(size)))
+    return sequences.select(F.explode(pieces).alias("piece"))
+
+
+def baum_welch(sequences: DataFrame, rounds: int = 3, first_pieces: int = 400) -> Model:
     """Fit a model to all rows of ``symbols, n_tokens``; every round sums expected counts over the whole table.
 
-    The first guess comes from about ``first_texts`` of the texts of under 1,000 words.
+    The first guess comes from about ``first_pieces`` distinct pieces of all texts.
     """
-    short = sequences.where("n_tokens < 1000")
-    share = min(1.0, first_texts / max(1, short.count()))
-    some = short.where(F.pmod(F.xxhash64("symbols"), F.lit(1_000_003)) < share * 1_000_003).select("symbols").collect()
-    model = first_model([np.frombuffer(data, np.uint16) for data in sorted(bytes(row.symbols) for row in some)])
+    pieces = pieces_of(sequences)
+    share = min(1.0, first_pieces / max(1, pieces.select(F.xxhash64("piece")).distinct().count()))
+    some = pieces.where(F.pmod(F.xxhash64("piece"), F.lit(1_000_003)) < share * 1_000_003).distinct().collect()
+    model = first_model([np.frombuffer(data, np.uint16) for data in sorted(bytes(row.piece) for row in some)])
     size = STATES * (STATES + 1) + STATES * SYMBOLS
     for _ in range(rounds):
         def count(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:

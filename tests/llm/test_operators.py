@@ -235,6 +235,16 @@ def test_markov_scores_are_probabilities(spark, odd):
     assert markov.score_texts(odd, F.lit(True)).count() == len(ODD) and markov.score_texts(odd.limit(0), F.lit(True)).count() == 0
 
 
+def test_markov_states_differ_where_all_texts_are_long(spark):
+    choices = random.Random(6)
+    texts = [" ".join(choices.choices(group, k=2500)) for _ in range(20) for group in ("abc", "xyz")]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = markov.score_texts(df, F.col("doc_id") < 30).where("NOT training").collect()
+    assert len(rows) == 10 and all(r.score > r.base_score + 0.25 * r.n_tokens for r in rows)  # log10(6 / 3) a word at best
+    emit = markov.first_model([]).emit
+    assert len(np.unique(emit, axis=0)) == markov.STATES
+
+
 def test_forward_recursion_sums_over_all_paths():
     model = markov.first_model([np.arange(6, dtype=np.uint16), np.array([3, 3, 1], np.uint16)], 2)
     sequences = [np.array(s, np.uint16) for s in ([3, 1, 4], [1], [4, 4])]
