@@ -85,12 +85,12 @@ def train(docs: DataFrame, per_language: int = 600, most_rows: int = 2400) -> La
     """Fit a model to ``text`` and ``lang``; rows with null in either are left out.
 
     Document frequencies come from all rows. The regression is fitted on about
-    ``per_language`` rows of each language, fewer if that makes more than
-    ``most_rows`` in all, chosen by a hash of the text; a fifth of them sets the temperature. Without rows the model knows no language.
+    ``per_language`` distinct texts of each language, fewer if that makes more than
+    ``most_rows`` in all, chosen by a hash; a fifth of them sets the temperature. Without rows the model knows no language.
     """
     ship_package(docs.sparkSession)
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    counts = {row.lang: row.n for row in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {row.lang: row.n for row in known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     languages = sorted(counts)
     per_language = min(per_language, most_rows / max(1, len(languages)))
     idf = inverse_frequencies(*document_frequencies(known, "text", letter_ngrams, 1 << SLOT_BITS))
@@ -98,7 +98,7 @@ def train(docs: DataFrame, per_language: int = 600, most_rows: int = 2400) -> La
         return LanguageModel([], idf, np.zeros((len(idf) + 1, 0), np.float32))
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, per_language / counts[lang]))])
     draw = F.pmod(F.xxhash64("text", "lang"), F.lit(1_000_003)) / 1_000_003
-    chosen = known.where(draw < share[F.col("lang")]).select("lang", _sparse(F.col("text")).alias("grams")).collect()
+    chosen = known.where(draw < share[F.col("lang")]).distinct().select("lang", _sparse(F.col("text")).alias("grams")).collect()
     rows, labels = np.zeros((len(chosen), len(idf)), np.float32), np.array([languages.index(r.lang) for r in chosen])
     for row, one in zip(rows, chosen):
         pairs = np.frombuffer(one.grams, np.uint32).reshape(2, -1)

@@ -82,16 +82,16 @@ def train(docs: DataFrame, labelled: DataFrame, per_label: int = 1500, dimension
     """Fit a model to ``labelled(text, label)``, where label 1 marks good texts.
 
     Document frequencies come from every row of ``docs(text)``. About
-    ``per_label`` rows of either label, chosen by a hash of the text, span the
-    latent space and vote. Rows with a null text or label are left out.
+    ``per_label`` distinct texts of either label, chosen by a hash, span the
+    latent space and vote, so copies count once. Rows with a null text or label are left out.
     """
     ship_package(docs.sparkSession)
     known = labelled.where("text IS NOT NULL AND label IN (0, 1)").select("text", F.col("label").cast("int").alias("label"))
-    counts = {row.label: row.n for row in known.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {row.label: row.n for row in known.groupBy("label").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     idf = inverse_frequencies(*document_frequencies(docs, "text", text_features, SIZE))
     share = F.when(F.col("label") == 1, min(1.0, per_label / counts.get(1, 1))).otherwise(min(1.0, per_label / counts.get(0, 1)))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    chosen = known.where(draw < share).select("label", _features(F.col("text")).alias("row")).collect()
+    chosen = known.where(draw < share).distinct().select("label", _features(F.col("text")).alias("row")).collect()
     chosen = sorted(chosen, key=lambda one: (one.label, one.row))
     counts = np.array([np.frombuffer(one.row, np.float32) for one in chosen]).reshape(-1, SIZE)
     rows = tf_idf(counts, idf)

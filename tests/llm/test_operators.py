@@ -283,6 +283,19 @@ def test_urls_are_judged_by_the_labels_of_their_documents(spark, tmp_path):
     assert rows == {i: "block" if "bad" in url else "allow" for i, url in enumerate(urls)} | {90: "allow", 91: "allow"}
 
 
+def test_copies_count_once_in_training_samples(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(language_id, "fit_ftrl", lambda rows, labels, classes: fitted.append(labels) or np.zeros(
+        (rows.shape[1] + 1, classes), np.float32))
+    texts = [(f"{' '.join(words(i, 12))} {'.' * (i % 7)}", i % 2) for i in range(400)]
+    for copied in range(0, 12, 2):
+        df = spark.createDataFrame(texts + [texts[copied]] * 300, "text string, label int")
+        model = quality.train(df, df, per_label=100)
+        assert all(60 < (model.labels == label).sum() < 140 for label in (0, 1))
+        language_id.train(df.select("text", F.col("label").cast("string").alias("lang")), per_language=100)
+        assert all(45 < (fitted[-1] == label).sum() < 115 for label in (0, 1))  # a fifth is held back
+
+
 def test_quality_of_held_out_rows(spark, sf001, odd):
     found = jobs.score_quality(spark, sf001).join(jobs.read(spark, sf001, "labels"), "doc_id").where("held_out")
     assert found.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.97
