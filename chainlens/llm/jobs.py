@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import bpe, code_search, decontaminate, language_id, line_dedup, markov, near_copies, quality, url_rules, warc
+from chainlens.llm import (bpe, code_search, decontaminate, fingerprints, language_id, line_dedup, markov, near_copies, quality,
+                           token_alignment, url_rules, warc)
 from chainlens.session import new_run_dir
 
 URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
@@ -108,3 +109,15 @@ def score_texts(spark: SparkSession, tables: str) -> DataFrame:
 def link_near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Group all documents whose sets of four successive words are at least 85 % the same."""
     return near_copies.link_near_copies(read(spark, tables, "documents"), percent=85, words=4)
+
+
+def align_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in all documents, with a digest of the groups they form."""
+    digest = token_alignment.align_tokenizers(read(spark, tables, "documents"), groups=lambda told: F.when(
+        told == "", "").otherwise(F.sha2(told.cast("binary"), 256)))
+    return digest.withColumnRenamed("groups", "groups_sha256")
+
+
+def link_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """The fingerprints of all documents by their runs of three words, and the groups that differences of up to 3 bits form."""
+    return fingerprints.link_fingerprints(read(spark, tables, "documents"), words=3, differ=3)
