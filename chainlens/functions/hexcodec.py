@@ -25,12 +25,12 @@ def hex_body(c: Column) -> Column:
 
 def is_hex_digits(c: Column, digits: int) -> Column:
     """True when ``c`` is exactly ``digits`` hex digits after an optional prefix; NULL counts as false."""
-    return F.coalesce(c.rlike(rf"^(0[xX])?[0-9a-fA-F]{{{digits}}}$"), F.lit(False))
+    return F.coalesce(c.rlike(rf"^(0[xX])?[0-9a-fA-F]{{{digits}}}\z"), F.lit(False))
 
 
 def is_hex_number(c: Column) -> Column:
     """True when ``c`` reads as a base-16 integer that fits a signed 64-bit long."""
-    return F.coalesce(strip_prefix(c).rlike(r"^0*[0-7]?[0-9a-fA-F]{1,15}$"), F.lit(False))
+    return F.coalesce(strip_prefix(c).rlike(r"^0*[0-7]?[0-9a-fA-F]{1,15}\z"), F.lit(False))
 
 
 def hex_to_long(c: Column) -> Column:

@@ -9,10 +9,12 @@ keys are pre-aggregated before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.constants import SWAP_TOPIC, TRANSFER_TOPIC
+from chainlens.constants import APPROVAL_TOPIC, SWAP_TOPIC, TRANSFER_TOPIC
 from chainlens.functions.words import signed_decimal, signed_int, unsigned_decimal, word_at, word_bytes
 from chainlens.operators.validate import valid_logs
 
@@ -37,6 +39,15 @@ def lowest_block_per_key(df: DataFrame, key: list[str], block_col: str = "block_
     return df.groupBy(*key).agg(best).select(*key, *[F.col(f"_best.{c}").alias(c) for c in [block_col, *rest]])
 
 
+def agreed_per_key(df: DataFrame, key: list[str], block_col: str = "block_number") -> DataFrame:
+    """:func:`lowest_block_per_key` without the keys whose copies at that block contradict each other."""
+    rest = [c for c in df.columns if c not in key and c != block_col]
+    found = df.groupBy(*key).agg(F.min(F.struct(block_col, *rest)).alias("_least"),
+                                 F.max(F.struct((-F.col(block_col)).alias(block_col), *rest)).alias("_most"))
+    same = [F.col(f"_least.{c}").eqNullSafe(F.col(f"_most.{c}")) for c in rest]
+    return found.where(reduce(Column.__and__, same)).select(*key, "_least.*")
+
+
 def _transfer_fields(valid: DataFrame) -> DataFrame:
     return valid.filter(_is_event(TRANSFER_TOPIC, 3, 1)).select(
         F.col("tx_hash_bin").alias("tx_hash"),
@@ -49,9 +60,9 @@ def _transfer_fields(valid: DataFrame) -> DataFrame:
     )
 
 
-def decode_transfers(valid: DataFrame) -> DataFrame:
+def decode_transfers(valid: DataFrame, one_per_key=lowest_block_per_key) -> DataFrame:
     """Typed ERC-20 transfers from validated logs, one row per log key, lowest block kept."""
-    deduped = lowest_block_per_key(_transfer_fields(valid), LOG_KEY)
+    deduped = one_per_key(_transfer_fields(valid), LOG_KEY)
     word = F.col("_amount_word")
     return deduped.select(
         "token_address", "tx_hash", "log_index", "block_number", "from_address", "to_address",
@@ -77,9 +88,9 @@ def _swap_fields(valid: DataFrame) -> DataFrame:
     )
 
 
-def decode_swaps(valid: DataFrame) -> DataFrame:
+def decode_swaps(valid: DataFrame, one_per_key=lowest_block_per_key) -> DataFrame:
     """Typed pool swaps from validated logs, one row per log key, lowest block kept."""
-    deduped = lowest_block_per_key(_swap_fields(valid), LOG_KEY)
+    deduped = one_per_key(_swap_fields(valid), LOG_KEY)
     d = F.col("_data")
     w = [word_at(d, i) for i in range(5)]
     return deduped.select(
@@ -97,6 +108,17 @@ def decode_swap_logs(raw: DataFrame) -> DataFrame:
     return decode_swaps(valid_logs(raw))
 
 
+def decode_approvals(valid: DataFrame) -> DataFrame:
+    """Typed ERC-20 approvals from validated logs, one row per log key, without contradictory ones."""
+    fields = valid.filter(_is_event(APPROVAL_TOPIC, 3, 1)).select(
+        F.col("tx_hash_bin").alias("tx_hash"), F.col("log_idx").alias("log_index"), F.col("block").alias("block_number"),
+        F.unhex("addr_hex").alias("token_address"), _topic_address(1).alias("owner"), _topic_address(2).alias("spender"),
+        F.col("data_hex").alias("_word"))
+    return agreed_per_key(fields, LOG_KEY).select(
+        "token_address", "owner", "spender", "tx_hash", "log_index", "block_number",
+        unsigned_decimal(F.col("_word")).alias("allowance_raw"), word_bytes(F.col("_word")).alias("allowance_word"))
+
+
 def dedupe_logs(raw: DataFrame) -> DataFrame:
     """One normalised row per log key with its copy count and first arrival."""
     valid = valid_logs(raw)

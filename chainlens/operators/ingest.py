@@ -138,6 +138,13 @@ def with_block_time(events: DataFrame, headers: DataFrame) -> DataFrame:
     return joined.withColumn("block_time", F.coalesce(F.col("block_time"), missing))
 
 
+def times_of(store: Store, blocks: DataFrame, headers: DataFrame) -> DataFrame:
+    """The times of ``blocks(block_number)`` that the store or, only if it lacks some, ``headers`` know."""
+    known = store.read(BLOCK_CACHE).join(blocks, "block_number", "left_semi")
+    missing = blocks.join(known, "block_number", "left_anti")
+    return known if missing.isEmpty() else known.union(headers.select(*known.columns).join(missing, "block_number", "left_semi"))
+
+
 # ---------------------------------------------------------------------------
 # The load
 

@@ -154,12 +154,16 @@ def insert_if_absent(store: Store, table: StoreTable, rows: DataFrame, n_rows: i
         n_rows = rows.count()
     if n_rows == 0:
         return spark.createDataFrame([], table.schema)
+    own_parts = [name for name in table.partition_by if name in key]  # equal keys lie in one partition
     if store.exists(table):
-        present = store.read_raw(table).select(*key).join(rows.select(*key), key, "left_semi")
+        stored = store.read_raw(table)
+        for name in own_parts:
+            stored = stored.where(F.col(name).isin([row[0] for row in rows.select(name).distinct().collect()]))
+        present = stored.select(*key).join(rows.select(*key), key, "left_semi")
         new = materialize(rows.join(present, key, "left_anti"), f"new-{table.name}")
     else:
         new = rows
-    writer = new.write.mode("append")
+    writer = (new.hint("rebalance", *own_parts) if own_parts else new).write.mode("append")
     if table.partition_by:
         writer = writer.partitionBy(*table.partition_by)
     writer.parquet(store.path(table))

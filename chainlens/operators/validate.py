@@ -34,7 +34,7 @@ def failure_reason() -> Column:
     words = (F.length(data) - 2) / 64
     topics_ok = topics.isNotNull() & (n_topics <= 4) & F.coalesce(
         F.forall(topics, lambda t: is_hex_digits(t, 64)), F.lit(False))
-    data_ok = F.coalesce(data.rlike(r"^0[xX][0-9a-fA-F]*$") & (F.pmod(F.length(data) - 2, F.lit(64)) == 0),
+    data_ok = F.coalesce(data.rlike(r"^0[xX][0-9a-fA-F]*\z") & (F.pmod(F.length(data) - 2, F.lit(64)) == 0),
                          F.lit(False))
     transfer_ok = ((n_topics == 3) & (words == 1)) | ((n_topics == 4) & (words == 0))
     swap_ok = (n_topics == 3) & (words == 5)

@@ -94,7 +94,8 @@ def owner_label_propagation(transfers: DataFrame, owners: DataFrame, chain: str
                             rounds: int = 3, min_share: float = 0.5, min_weight: int = 3) -> DataFrame:
     """Spread owner labels to unlabelled addresses that transfer heavily with labelled ones.
 
-    Seeds are addresses with exactly one normalised owner on the chain. Each
+    Seeds are addresses with exactly one normalised owner on the chain; those
+    with several neither spread a label nor take one. Copies of a transfer count once. Each
     round, an unlabelled address scores every owner by the transfers it
     exchanged (either direction, any token on the chain) with that owner's
     addresses; it takes the best owner when that owner's share of its
@@ -103,12 +104,15 @@ def owner_label_propagation(transfers: DataFrame, owners: DataFrame, chain: str
     Returns the inferred labels only: address, owner, round, share, weight.
     """
     ensure_checkpoint_dir(transfers.sparkSession)
-    rows = _graph_rows(transfers, None, chain).filter(
+    moved = distinct_rows(token_rows(transfers, None, chain), TRANSFER_ROW_KEY, "from_address", "to_address")
+    rows = _graph_rows(moved, None, None).filter(
         F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
     edges = (rows.unionByName(rows.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
              .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w")))
-    edges = materialize(edges, "graph-edges")
-    seeds = (owners.filter(F.col("blockchain") == F.lit(chain))
+    known = owners.filter(F.col("blockchain") == F.lit(chain))
+    takers = edges.join(known.select(F.col("address").alias("dst")), "dst", "left_anti")
+    edges = materialize(takers, "graph-edges")
+    seeds = (known
              .select("address", normalized_owner(F.col("account_owner")).alias("owner"))
              .groupBy("address").agg(F.min("owner").alias("owner"), F.count_distinct("owner").alias("_n"))
              .filter(F.col("_n") == 1).select("address", "owner", F.lit(0).alias("round"),
