@@ -16,6 +16,9 @@ import base64
 import hashlib
 import itertools
 import os
+import re
+from array import array
+from functools import cache
 
 import ahocorasick
 import numpy as np
@@ -29,7 +32,10 @@ from chainlens.llm.workers import ship_package, texts_of
 #: Contractions, words, numbers, other signs and white space; a word may start with one blank.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 200_000
+#: So many pieces of up to ``LONGEST_KEPT`` characters are remembered in either of two generations.
+KEPT_PIECES = 60_000
+LONGEST_KEPT = 40
 NEVER = 1 << 40
 
 
@@ -47,12 +53,44 @@ class _Memo(dict):
         return value
 
 
+class _Pieces(dict):
+    """The ids of short pieces, packed; when it is full, those not asked for since the last time go."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece) or array("i", self.encode(piece)).tobytes()
+        if len(piece) <= LONGEST_KEPT:
+            if len(self) >= KEPT_PIECES:
+                self.older = dict(self)
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
+@cache
+def _splitters():
+    """The split pattern for texts of 16-bit characters, with its classes written out, which runs twice as fast, and for all others."""
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 1 << 16)]))
+    letters, numbers, blanks = ("".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in regex.findall(rf"\p{{{name}}}+", characters))
+                                for name in ("L", "N", "White_Space"))
+    pattern = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{blanks}{letters}{numbers}]+"
+               rf"|[{blanks}]+(?![^{blanks}])|[{blanks}]+")
+    return re.compile(pattern).findall, regex.compile(SPLIT_PATTERN).findall
+
+
+def split(text: str) -> list[str]:
+    short, whole = _splitters()
+    return (short if len(text.encode("utf-16-le")) == 2 * len(text) else whole)(text)
+
+
 class BytePairCodec:
     """Encodes texts to token ids and back; ``ranks`` maps the bytes of each token to its id."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.split = regex.compile(SPLIT_PATTERN).findall
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         table = [self.bytes_of.get(rank, b"") for rank in range(max(self.bytes_of) + 1)]
         self.table = pa.array(table, pa.large_binary())
@@ -65,10 +103,14 @@ class BytePairCodec:
             if self.fits[-1, rank]:
                 self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
-        self.pieces = _Memo(self._encode_piece)
+        self.pieces = _Pieces(self._encode_piece)
+
+    def packed(self, text: str) -> bytes:
+        """The ids as 32-bit integers one after another."""
+        return b"".join(map(self.pieces.__getitem__, split(text)))
 
     def encode(self, text: str) -> list[int]:
-        return list(itertools.chain.from_iterable(map(self.pieces.__getitem__, self.split(text))))
+        return np.frombuffer(self.packed(text), np.int32).tolist()
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes behind each list of ids; null for null."""
@@ -167,6 +209,7 @@ _codecs: dict[str, BytePairCodec] = {}
 def _codec(name: str, ranks) -> BytePairCodec:
     """This worker's codec for the broadcast ranks."""
     if name not in _codecs:
+        _codecs.clear()
         _codecs[name] = BytePairCodec(ranks.value)
     return _codecs[name]
 
@@ -199,11 +242,10 @@ class BytePairColumns:
         def run(texts: pa.Array) -> pa.Array:
             codec, ids, ends = _codec(name, ranks), [], [0]
             for some in texts_of(texts):
-                encoded = [codec.encode(text or "") for text in some]
-                ids.append(np.fromiter(itertools.chain.from_iterable(encoded), np.int32))
-                ends.extend(map(len, encoded))
-            flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
-            return pa.ListArray.from_arrays(pa.array(np.cumsum(ends), pa.int32()), pa.array(flat))
+                encoded = [codec.packed(text or "") for text in some]
+                ids.append(b"".join(encoded))
+                ends.extend(len(one) // 4 for one in encoded)
+            return pa.ListArray.from_arrays(pa.array(np.cumsum(ends), pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
         run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
         return F.arrow_udf(run, "array<int>")(text)

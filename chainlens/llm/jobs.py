@@ -95,8 +95,10 @@ def score_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, label`` of the documents that ``labels`` rates."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    """The texts that ``labels`` rates, as the quality model takes them; only ids and hashes are joined."""
+    texts = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_id"))
+    rated = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("label"))
+    return texts.join(rated, "doc_id").select("text_id", "label")
 
 
 def score_texts(spark: SparkSession, tables: str) -> DataFrame:

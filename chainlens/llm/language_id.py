@@ -51,11 +51,20 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def fit_ftrl(rows: np.ndarray, labels: np.ndarray, classes: int, epochs: int = 4, rate: float = 0.5, l1: float = 0.02,
-             l2: float = 0.05) -> np.ndarray:
-    """Weights of a multinomial model after ``epochs`` passes of follow-the-proximally-regularised-leader."""
-    rows = np.hstack([rows, np.ones((len(rows), 1), np.float32)])
-    state, squares = np.zeros((2, rows.shape[1], classes), np.float64)
+def sparse_row(grams: bytes, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slots and TF-IDF weights of a text's n-grams, which :func:`_sparse` has counted."""
+    slots, counts = np.frombuffer(grams, np.uint32).reshape(2, -1)
+    return slots, tf_idf(counts, idf[slots])
+
+
+def fit_ftrl(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes: int, size: int, epochs: int = 4,
+             rate: float = 0.5, l1: float = 0.02, l2: float = 0.05) -> np.ndarray:
+    """Weights of a multinomial model after ``epochs`` passes of follow-the-proximally-regularised-leader.
+
+    ``rows`` are sparse, with slots below ``size``; the intercept's weights come last.
+    """
+    rows = [(np.append(slots, size), np.append(values, np.float32(1))) for slots, values in rows]
+    state, squares = np.zeros((2, size + 1, classes), np.float64)
 
     def weights(at):
         lead = np.sign(state[at]) * np.maximum(np.abs(state[at]) - l1, 0)
@@ -63,8 +72,8 @@ def fit_ftrl(rows: np.ndarray, labels: np.ndarray, classes: int, epochs: int = 4
 
     for epoch in range(epochs):
         for i in np.random.default_rng(epoch).permutation(len(rows)):
-            at = np.flatnonzero(rows[i])
-            now, values = weights(at), rows[i, at]
+            at, values = rows[i]
+            now = weights(at)
             error = softmax(values @ now)
             error[labels[i]] -= 1
             slope = np.outer(values, error)
@@ -99,17 +108,15 @@ def train(docs: DataFrame, per_language: int = 600, most_rows: int = 2400) -> La
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, per_language / counts[lang]))])
     draw = F.pmod(F.xxhash64("text", "lang"), F.lit(1_000_003)) / 1_000_003
     chosen = known.where(draw < share[F.col("lang")]).distinct().select("lang", _sparse(F.col("text")).alias("grams")).collect()
-    rows, labels = np.zeros((len(chosen), len(idf)), np.float32), np.array([languages.index(r.lang) for r in chosen])
-    for row, one in zip(rows, chosen):
-        pairs = np.frombuffer(one.grams, np.uint32).reshape(2, -1)
-        row[pairs[0]] = pairs[1]
-    rows = tf_idf(rows, idf)
-    order = np.lexsort((rows @ np.arange(rows.shape[1]), labels))  # the same order however Spark returned the rows
-    rows, labels = rows[order], labels[order]
+    rows = [(languages.index(one.lang), *sparse_row(one.grams, idf)) for one in chosen]
+    rows.sort(key=lambda row: (row[0], float(row[2] @ row[1])))  # the same order however Spark returned the rows
+    labels, rows = np.array([row[0] for row in rows], np.int64), [row[1:] for row in rows]
     held = np.arange(len(rows)) % 5 == 4
-    model = LanguageModel(languages, idf, fit_ftrl(rows[~held], labels[~held], len(languages)))
+    fitted = [row for row, out in zip(rows, held) if not out]
+    model = LanguageModel(languages, idf, fit_ftrl(fitted, labels[~held], len(languages), len(idf)))
     if held.any():
-        model.temperature = calibrate(rows[held] @ model.weights[:-1] + model.weights[-1], labels[held])
+        scores = [values @ model.weights[slots] + model.weights[-1] for (slots, values), out in zip(rows, held) if out]
+        model.temperature = calibrate(np.array(scores), labels[held])
     return model
 
 

@@ -15,7 +15,7 @@ many texts share doesn't bring them together unless it makes up most of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -146,7 +146,7 @@ def described(rows: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
     return found.where("part IS NULL").drop("part", "bit"), parts
 
 
-@cache
+@lru_cache(1)
 def _unpacked(parts: bytes) -> np.ndarray:
     return np.unpackbits(np.frombuffer(parts, np.uint8), bitorder="little").astype(bool)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from chainlens.llm.ngrams import count_ngrams, document_frequencies, inverse_frequencies, shapes, tf_idf
 from chainlens.llm.workers import ship_package, texts_of
+from chainlens.session import materialize
 
 SLOT_BITS = 12
 LONGEST = 4
@@ -78,20 +79,27 @@ def latent_axes(rows: np.ndarray, dimensions: int) -> np.ndarray:
     return (guess @ np.linalg.svd(rows @ guess, full_matrices=False)[2].T[:, :dimensions]).astype(np.float32)
 
 
+def rated(texts: DataFrame) -> DataFrame:
+    """``text_id, label`` of ``texts(text, label)``; a null text or label counts for nothing."""
+    return texts.where("text IS NOT NULL AND label IN (0, 1)").select(F.xxhash64("text").alias("text_id"), F.col("label").cast("int").alias("label"))
+
+
 def train(docs: DataFrame, labelled: DataFrame, per_label: int = 1500, dimensions: int = 48) -> QualityModel:
-    """Fit a model to ``labelled(text, label)``, where label 1 marks good texts.
+    """Fit a model to texts of ``docs`` that :func:`rated` names with their labels, where label 1 marks good texts.
 
     Document frequencies come from every row of ``docs(text)``. About
     ``per_label`` distinct texts of either label, chosen by a hash, span the
-    latent space and vote, so copies count once. Rows with a null text or label are left out.
+    latent space and vote, so copies count once. Only these texts are fetched from ``docs``.
     """
     ship_package(docs.sparkSession)
-    known = labelled.where("text IS NOT NULL AND label IN (0, 1)").select("text", F.col("label").cast("int").alias("label"))
-    counts = {row.label: row.n for row in known.groupBy("label").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
+    known = materialize(labelled.distinct(), "rated-texts")
+    counts = {row.label: row["count"] for row in known.groupBy("label").count().collect()}
     idf = inverse_frequencies(*document_frequencies(docs, "text", text_features, SIZE))
     share = F.when(F.col("label") == 1, min(1.0, per_label / counts.get(1, 1))).otherwise(min(1.0, per_label / counts.get(0, 1)))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    chosen = known.where(draw < share).distinct().select("label", _features(F.col("text")).alias("row")).collect()
+    draw = F.pmod(F.col("text_id"), F.lit(1_000_003)) / 1_000_003
+    names = F.broadcast(known.where(draw < share))  # about 2 * per_label rows of two numbers
+    texts = docs.select("text").join(names, F.xxhash64("text") == F.col("text_id")).select("text", "label").distinct()
+    chosen = texts.select("label", _features(F.col("text")).alias("row")).collect()
     chosen = sorted(chosen, key=lambda one: (one.label, one.row))
     counts = np.array([np.frombuffer(one.row, np.float32) for one in chosen]).reshape(-1, SIZE)
     rows = tf_idf(counts, idf)

@@ -26,9 +26,21 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of documents that near copies link, keep the one with the smallest id; a null id isn't judged."""
-    copies = near_copies.link_near_copies(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of documents that near copies link, keep one: the one with the smallest id, null first.
+
+    A document is told by its id and its text, so rows whose ids repeat are judged one by one. Those without words stay.
+    """
+    name = F.struct("doc_id", F.xxhash64("text").alias("text_id"))
+    linked = materialize(near_copies.link_near_copies(docs.select(name.alias("name"), "text"), row_id="name").where("n_shingles > 0"), "linked")
+    copies = linked.where("name != component_id").select("name.*").distinct()
+    repeated = linked.where("name = component_id").groupBy("name").count().where("count > 1").select("name.*")
+
+    def rows_among(rows: DataFrame, names: DataFrame, how: str) -> DataFrame:
+        names = names.toDF("of_id", "of_text")
+        return rows.join(names, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.xxhash64("text") == F.col("of_text")), how)
+
+    single = rows_among(docs, copies.union(repeated), "left_anti")
+    return single.union(rows_among(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -285,12 +285,12 @@ def test_urls_are_judged_by_the_labels_of_their_documents(spark, tmp_path):
 
 def test_copies_count_once_in_training_samples(spark, monkeypatch):
     fitted = []
-    monkeypatch.setattr(language_id, "fit_ftrl", lambda rows, labels, classes: fitted.append(labels) or np.zeros(
-        (rows.shape[1] + 1, classes), np.float32))
+    monkeypatch.setattr(language_id, "fit_ftrl", lambda rows, labels, classes, size: fitted.append(labels) or np.zeros(
+        (size + 1, classes), np.float32))
     texts = [(f"{' '.join(words(i, 12))} {'.' * (i % 7)}", i % 2) for i in range(400)]
     for copied in range(0, 12, 2):
         df = spark.createDataFrame(texts + [texts[copied]] * 300, "text string, label int")
-        model = quality.train(df, df, per_label=100)
+        model = quality.train(df, quality.rated(df), per_label=100)
         assert all(60 < (model.labels == label).sum() < 140 for label in (0, 1))
         language_id.train(df.select("text", F.col("label").cast("string").alias("lang")), per_language=100)
         assert all(45 < (fitted[-1] == label).sum() < 115 for label in (0, 1))  # a fifth is held back
@@ -299,7 +299,7 @@ def test_copies_count_once_in_training_samples(spark, monkeypatch):
 def test_quality_of_held_out_rows(spark, sf001, odd):
     found = jobs.score_quality(spark, sf001).join(jobs.read(spark, sf001, "labels"), "doc_id").where("held_out")
     assert found.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.97
-    model = quality.train(odd.limit(0), odd.limit(0).selectExpr("text", "1 AS label"))
+    model = quality.train(odd.limit(0), quality.rated(odd.limit(0).selectExpr("text", "1 AS label")))
     assert {r[0] for r in odd.select(quality.quality_score(F.col("text"), model)).collect()} == {0.5}
 
 
@@ -310,3 +310,15 @@ def test_pipeline_keeps_clean_documents_and_one_copy(spark, sf001):
     kept = {r.doc_id for r in out.select("doc_id").collect()}
     assert out.where("decodes").count() == len(kept) > 0.75 * docs.count()
     assert out.join(labels.where("quality = 0"), "doc_id").count() <= 1
+
+
+def test_near_copy_stage_keeps_every_distinct_text_once(spark):
+    """Ids may repeat or be null; rows without words stay."""
+    long = " ".join(words(1, 60))
+    rows = [(1, long), (1, "another text with the same id"), (2, long), (1, long), (None, "nobody's text"), (None, long), (3, None), (3, None), (4, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("component_id", F.lit("x"))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, None)
+    assert kept.columns == docs.columns
+    assert collections.Counter(r.text for r in kept.collect()) == {
+        long: 1, "another text with the same id": 1, "nobody's text": 1, None: 2, " ": 1}
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs.limit(0), None).count() == 0
