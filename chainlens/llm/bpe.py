@@ -34,7 +34,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 MEMO_ENTRIES = 200_000
 #: So many pieces of up to ``LONGEST_KEPT`` characters are remembered in either of two generations.
-KEPT_PIECES = 60_000
+KEPT_PIECES = 250_000
 LONGEST_KEPT = 40
 NEVER = 1 << 40
 
@@ -53,7 +53,7 @@ class _Memo(dict):
         return value
 
 
-class _Pieces(dict):
+class Pieces(dict):
     """The ids of short pieces, packed; when it is full, those not asked for since the last time go."""
 
     def __init__(self, encode):
@@ -103,7 +103,7 @@ class BytePairCodec:
             if self.fits[-1, rank]:
                 self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
-        self.pieces = _Pieces(self._encode_piece)
+        self.pieces = Pieces(self._encode_piece)
 
     def packed(self, text: str) -> bytes:
         """The ids as 32-bit integers one after another."""
