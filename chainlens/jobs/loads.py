@@ -99,6 +99,12 @@ def block_time_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan(t.token_transfers, _headers(t))
 
 
+def linked_block_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the fetched headers form an unbroken chain, and the blocks whose headers contradict each other."""
+    with scratch_scope(spark):
+        return materialize(loads.linked_block_spans(header_src.parse_block_headers(Tables(spark, tables_dir).header_batches)), "spans", outlive=True)
+
+
 # ---------------------------------------------------------------------------
 # Ledger
 

@@ -10,6 +10,7 @@ from chainlens.operators.decode import agreed_per_key, decode_approvals, decode_
 from chainlens.operators.validate import valid_logs
 from chainlens.plans import approvals, balances, swaps, tracing
 from chainlens.session import materialize, scratch_scope
+from chainlens.sources.headers import block_times
 from chainlens.sources.tables import Tables
 
 
@@ -68,3 +69,15 @@ def open_approvals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approval_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each token every approved spender could take now."""
     return approvals.approval_exposure(open_approvals(spark, tables_dir), balances.token_balances(Tables(spark, tables_dir).token_transfers))
+
+
+def circular_transfer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of addresses that pass a token round in circles, for every token and chain."""
+    return _stored(spark, lambda: tracing.circular_groups(Tables(spark, tables_dir).token_transfers), "circular-groups")
+
+
+def trader_markouts(spark: SparkSession, tables_dir: str, pool: str = STABLE_WRAPPED_POOL, horizon_seconds: int = 300) -> DataFrame:
+    """What each trader of a pool paid and received, at the pool price shortly after each swap."""
+    t = Tables(spark, tables_dir)
+    return _stored(spark, lambda: swaps.markouts(ingest.with_block_time(_pool_swaps(t, pool), block_times(t.header_batches)), t.dex_trades,
+                                                 horizon_seconds), "markouts")

@@ -24,8 +24,8 @@ def in_ranges(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
 def with_earlier(rows: DataFrame, keys: list[str], order: list[str], **wanted: tuple[str, Column]) -> DataFrame:
     """``rows`` of :func:`in_ranges` with an aggregate over all earlier rows of their key for each name in ``wanted``.
 
-    An aggregate is ``("sum", column)``, an exact decimal sum that is 0 before the first row, ``("min", column)`` or
-    ``("last", column)``; these skip nulls and are null if there is nothing else. ``order`` must tell rows of a key apart.
+    An aggregate is ``("sum", column)``, an exact decimal sum that is 0 before the first row, ``("min", column)``,
+    ``("max", column)`` or ``("last", column)``; these skip nulls and are null if there is nothing else. ``order`` must tell rows of a key apart.
     """
     here = Window.partitionBy(RANGE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
@@ -38,10 +38,11 @@ def with_earlier(rows: DataFrame, keys: list[str], order: list[str], **wanted: t
             whole.append(checked_sum(value).alias(at))
             zero = F.lit(0).cast("decimal(38,0)")
             joined[name] = (F.coalesce(F.col(at), zero) + F.coalesce(before, zero)).cast("decimal(38,0)")
-        elif kind == "min":
-            local[at], carried[passed] = F.min(value).over(here), F.min(at).over(earlier)
-            whole.append(F.min(value).alias(at))
-            joined[name] = F.least(F.col(at), before)
+        elif kind in ("min", "max"):
+            among, between = (F.min, F.least) if kind == "min" else (F.max, F.greatest)
+            local[at], carried[passed] = among(value).over(here), among(at).over(earlier)
+            whole.append(among(value).alias(at))
+            joined[name] = between(F.col(at), before)
         else:
             local[at], carried[passed] = F.last(value, True).over(here), F.last(at, True).over(earlier)
             whole.append(F.max(F.when(value.isNotNull(), F.struct(*order, value.alias("_value"))))["_value"].alias(at))

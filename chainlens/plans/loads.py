@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from chainlens.functions.calendar import utc_day
 from chainlens.functions.hexcodec import hex_to_long
 from chainlens.operators.ingest import chain_head, in_block_range, load_cursor, load_window
+from chainlens.operators.running import in_ranges, with_earlier
 from chainlens.operators.validate import matches_contract, valid_logs
+from chainlens.session import materialize
 
 
 def load_progress(ledger: DataFrame) -> DataFrame:
@@ -72,3 +74,22 @@ def late_log_arrivals(logs: DataFrame, headers: DataFrame, threshold_seconds: in
             .agg(F.count(F.lit(1)).alias("log_rows"),
                  F.sum(F.when(lag > F.lit(threshold_seconds), 1).otherwise(0)).cast("long").alias("late_rows"),
                  F.max(lag).cast("long").alias("max_lag_seconds")))
+
+
+def linked_block_spans(items: DataFrame) -> DataFrame:
+    """The longest runs of successive blocks that name each other by hash, and each block whose headers contradict each other.
+
+    ``items`` are parsed headers; those without a hash of either kind don't count.
+    """
+    blocks = (items.where("block_hash IS NOT NULL AND parent_hash IS NOT NULL").groupBy("block_number")
+              .agg(F.min(F.struct("block_hash", "parent_hash")).alias("least"), F.max(F.struct("block_hash", "parent_hash")).alias("most")))
+    blocks = materialize(blocks.select("block_number", "least.*", (F.col("least") != F.col("most")).alias("forked")), "blocks")
+    single = blocks.where("NOT forked")
+    before = single.select((F.col("block_number") + 1).alias("next"), F.col("block_hash").alias("expected"))
+    follows = single.join(before, (F.col("block_number") == F.col("next")) & (F.col("parent_hash") == F.col("expected")), "left")
+    starts = follows.select("block_number", F.col("next").isNull().cast("decimal(38,0)").alias("starts"))
+    spans = with_earlier(in_ranges(starts, [], ["block_number"]), [], ["block_number"], earlier=("sum", F.col("starts")))
+    spans = spans.groupBy((F.col("earlier") + F.col("starts")).alias("span")).agg(
+        F.min("block_number").alias("from_block"), F.max("block_number").alias("to_block"), F.count(F.lit(1)).alias("blocks"))
+    forked = blocks.where("forked").select("block_number", F.col("block_number").alias("to_block"), F.lit(1).cast("long"), F.lit(True))
+    return spans.select("from_block", "to_block", "blocks", F.lit(False).alias("forked")).union(forked)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainlens.functions.words import is_negative
 from chainlens.operators.running import in_ranges, with_earlier
 from chainlens.plans.common import TRADE_ROW_KEY, negate, strict_amount, token_rows
-from chainlens.plans.pools import swap_price
+from chainlens.plans.pools import swap_price, word_to_double
 
 POSITION = ["block_number", "log_index", "tx_hash"]
 
@@ -43,6 +44,34 @@ def with_trader(swaps: DataFrame, trades: DataFrame, chain: str = "ethereum") ->
     return swaps.join(traders.withColumnRenamed("evt_index", "log_index"), ["tx_hash", "log_index"])
 
 
+def signed_double(word: Column) -> Column:
+    """A signed 32-byte word as a double, whatever its width."""
+    digits = F.lower(F.hex(word))
+    opposite = F.unhex(F.translate(digits, "0123456789abcdef", "fedcba9876543210"))
+    return F.when(is_negative(digits), -(word_to_double(opposite) + 1)).otherwise(word_to_double(word))
+
+
+def markouts(swaps: DataFrame, trades: DataFrame, horizon_seconds: int = 300, decimals0: int = 6, decimals1: int = 18) -> DataFrame:
+    """What each trader paid and received, valued at the pool price ``horizon_seconds`` after each swap.
+
+    ``swaps`` have their ``block_time``. The price is that of the last swap up to then, the trader's own included; a swap
+    before which none has set a price is left out.
+    """
+    every = priced(swaps, decimals0, decimals1)
+    marks = every.where("price IS NOT NULL").select("block_time", F.lit(0).alias("is_question"), *POSITION, "price", *[
+        F.lit(None).cast(kind).alias(name) for name, kind in (("trader", "binary"), ("a0", "double"), ("a1", "double"))])
+    asked = with_trader(every, trades).select(
+        (F.col("block_time") + F.make_dt_interval(secs=F.lit(horizon_seconds))).alias("block_time"), F.lit(1), *POSITION,
+        F.lit(None).cast("double"), "trader", signed_double(F.col("amount0_raw_word")) / 10.0 ** decimals0,
+        signed_double(F.col("amount1_raw_word")) / 10.0 ** decimals1)
+    order = ["block_time", "is_question", *POSITION]
+    mark = F.when(F.col("is_question") == 0, F.struct(*POSITION, "price"))
+    found = with_earlier(in_ranges(marks.union(asked), [], order), [], order, later=("max", mark)).where("is_question = 1 AND later IS NOT NULL")
+    zero, a0, a1 = F.lit(0.0), F.col("a0"), F.col("a1") * F.col("later.price")
+    return found.groupBy("trader").agg(F.count(F.lit(1)).alias("swaps"), F.sum(F.greatest(a0, zero) + F.greatest(a1, zero)).alias("paid"),
+                                       F.sum(F.greatest(-a0, zero) + F.greatest(-a1, zero)).alias("received"))
+
+
 def match_lots(swaps: DataFrame) -> DataFrame:
     """First-in-first-out matches of each trader's sales of token1 to earlier purchases; ``swaps`` as of :func:`with_trader`.
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.constants import ZERO_ADDRESS
 from chainlens.functions.hexcodec import literal_bytes
-from chainlens.plans.common import checked_sum, token_rows
+from chainlens.operators.cycles import cyclic_groups
+from chainlens.plans.common import TRANSFER_ROW_KEY, checked_sum, distinct_rows, token_rows
 from chainlens.plans.labels import normalized_owner
 from chainlens.session import materialize, materialize_with_path, remove_tables
 
@@ -127,3 +128,25 @@ def deposit_addresses(transfers: DataFrame, owners: DataFrame, token: str, chain
     taken = (pairs.join(chosen, F.col("to_address") == F.col("address")).join(insiders, ["from_address", "exchange"], "left_anti")
              .groupBy("address", "exchange", "forwarded_raw").agg(F.count(F.lit(1)).alias("depositors"), checked_sum(F.col("amount")).alias("received_raw")))
     return taken.select("address", "exchange", "depositors", "received_raw", F.col("forwarded_raw").cast("decimal(38,0)").alias("forwarded_raw"))
+
+
+def circular_groups(transfers: DataFrame) -> DataFrame:
+    """Groups of addresses between which each token of each chain went round in circles, with their transfers inside and outside."""
+    zero, place = literal_bytes(ZERO_ADDRESS), ["blockchain", "token_address"]
+    rows = transfers.where(F.coalesce(F.col("amount_raw") != 0, F.lit(True)) & (F.col("from_address") != F.col("to_address"))
+                           & (F.col("from_address") != zero) & (F.col("to_address") != zero))
+    rows = distinct_rows(rows, TRANSFER_ROW_KEY, "contract_address", "from_address", "to_address").withColumnRenamed("contract_address", "token_address")
+    pairs = materialize(rows.groupBy(*place, "from_address", "to_address").agg(F.count(F.lit(1)).alias("n")), "pairs")
+
+    def node(address: str) -> Column:
+        return F.struct(*place, F.col(address).alias("address"))
+
+    groups = materialize(cyclic_groups(pairs.select(node("from_address").alias("a"), node("to_address").alias("b"))), "circles")
+    members = groups.select("node.*", F.col("group.address").alias("group_id"))
+    sizes = members.groupBy(*place, "group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    receivers = members.select(*place, F.col("address").alias("to_address"), F.col("group_id").alias("other_group"))
+    sent = (pairs.withColumnRenamed("from_address", "address").join(members, [*place, "address"]).join(receivers, [*place, "to_address"], "left")
+            .groupBy(*place, "address", "group_id").agg(
+                F.sum(F.when(F.col("group_id") == F.col("other_group"), F.col("n")).otherwise(0)).alias("sent_inside"), F.sum("n").alias("sent")))
+    return sent.join(sizes, [*place, "group_id"]).select(
+        *place, "address", "group_id", "group_size", "sent_inside", (F.col("sent") - F.col("sent_inside")).alias("sent_outside"))

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from chainlens.constants import STABLE_TOKEN, STABLE_WRAPPED_POOL, WRAPPED_TOKEN, ZERO_ADDRESS
 from chainlens.functions.hexcodec import bytes_literal_value
 from chainlens.jobs import dashboards, loads, tracing as jobs
+from chainlens.operators.cycles import cyclic_groups
 from chainlens.operators.decode import decode_approvals
 from chainlens.operators.running import in_ranges, with_earlier
 from chainlens.operators.validate import valid_logs
+from chainlens.plans import loads as load_plans
 from chainlens.plans import swaps, tracing
 from chainlens.plans.approvals import open_approvals
 from chainlens.sources.tables import Tables
@@ -289,3 +291,89 @@ def test_exposure_is_the_smaller_of_allowance_and_balance(spark, sf001):
             want[bytes(r.token_address), bytes(r.spender)].append(risk)
     got = {(bytes(r.token_address), bytes(r.spender)): (r.owners, r.at_risk_raw) for r in jobs.approval_exposure(spark, sf001).collect()}
     assert got == {key: (len(risks), sum(risks)) for key, risks in want.items()} and got
+
+
+def test_markouts_use_the_price_after_the_horizon(spark, many_ranges):
+    # Made-up swaps: the price halves 200 s after the first swap, and changes again too late for it.
+    rows = [("p", "a", 0, 1, "s", 3 * 10 ** 6, -10 ** 18, 2 ** 96), ("p", "b", 0, 2, "s", -10 ** 6, 10 ** 18, 2 ** 97), ("p", "c", 0, 3, "s", 5, 5, 2 ** 98)]
+    times = {1: 0, 2: 200, 3: 301}
+    made = made_up_swaps(spark, rows).withColumn("block_time", F.timestamp_seconds(F.lit(10 ** 9) + F.create_map(
+        *[F.lit(x) for pair in times.items() for x in pair])[F.col("block_number")]))
+    trades = spark.createDataFrame([("ethereum", b"a", 0, b"first", NOON), ("ethereum", b"b", 0, b"next", NOON)],
+                                   "blockchain string, tx_hash binary, evt_index long, tx_from binary, block_time timestamp")
+    found = {bytes(r.trader): (r.swaps, r.paid, r.received) for r in swaps.markouts(made, trades).collect()}
+    assert found == {b"first": (1, 3.0, 2.5e11), b"next": (1, 6.25e10, 1.0)}
+
+
+def test_markouts_of_the_given_trades(spark, sf001):
+    pool = bytes_literal_value(STABLE_WRAPPED_POOL)
+    times = {r.block_number: r.block_time for r in loads.load_block_times(spark, sf001).collect()}
+    traders = {(bytes(r.tx_hash), r.evt_index): bytes(r.tx_from) for r in Tables(spark, sf001).dex_trades.where("blockchain = 'ethereum'").collect()}
+    made = sorted((s for s in decoded(spark, sf001) if s.pool_address == pool), key=lambda s: (s.block_number, s.log_index, bytes(s.tx_hash)))
+    want = collections.defaultdict(lambda: [0, 0.0, 0.0])
+    for s in made:
+        trader = traders.get((bytes(s.tx_hash), s.log_index))
+        later = [price_of(x) for x in made if price_of(x) and times[x.block_number] <= times[s.block_number] + dt.timedelta(minutes=5)]
+        if trader and later:
+            values = [float(s.amount0_raw) / 1e6, float(s.amount1_raw) / 1e18 * later[-1]]
+            total = want[trader]
+            want[trader] = [total[0] + 1, total[1] + sum(v for v in values if v > 0), total[2] - sum(v for v in values if v < 0)]
+    got = {bytes(r.trader): [r.swaps, r.paid, r.received] for r in jobs.trader_markouts(spark, sf001).collect()}
+    assert got.keys() == want.keys() and all(got[key] == pytest.approx(want[key]) for key in want) and got
+
+
+def circles(edges):
+    """Groups of nodes that reach each other, by following the edges from every node."""
+    after = collections.defaultdict(set)
+    for a, b in edges:
+        after[a].add(b)
+    reach = {}
+    for start in list(after):
+        seen, waiting = set(), [start]
+        while waiting:
+            for b in after.get(waiting.pop(), ()):
+                if b not in seen:
+                    seen.add(b)
+                    waiting.append(b)
+        reach[start] = seen
+    found = {a: min(b for b in to if a in reach.get(b, ())) for a, to in reach.items() if a in to}
+    return {a: group for a, group in found.items() if list(found.values()).count(group) > 1}
+
+
+def test_cyclic_groups_of_random_graphs(spark):
+    chance = random.Random(4)
+    edges = [(graph * 100 + chance.randrange(40), graph * 100 + chance.randrange(40)) for graph in range(6) for _ in range(15 + 9 * graph)]
+    edges += [(1000 + i, 1001 + i) for i in range(12)] + [(1012, 1000)]  # one long circle
+    table = spark.createDataFrame(edges, "a long, b long")
+    assert {r.node: r.group for r in cyclic_groups(table).collect()} == circles([(a, b) for a, b in edges if a != b])
+    assert cyclic_groups(table.limit(0)).count() == 0
+
+
+def test_circular_transfer_groups(spark, sf001):
+    sent = collections.Counter()
+    for r in Tables(spark, sf001).token_transfers.distinct().collect():
+        a, b = bytes(r.from_address), bytes(r.to_address)
+        if r.amount_raw != 0 and a != b and ZERO not in (a, b):
+            sent[(r.blockchain, bytes(r.contract_address), a), (r.blockchain, bytes(r.contract_address), b)] += 1
+    groups = circles(sent)
+    sizes, want = collections.Counter(groups.values()), {}
+    for node, group in groups.items():
+        inside = sum(n for (a, b), n in sent.items() if a == node and groups.get(b) == group)
+        want[node] = (group[2], sizes[group], inside, sum(n for (a, _), n in sent.items() if a == node) - inside)
+    got = {row[:3]: row[3:] for row in map(plain, jobs.circular_transfer_groups(spark, sf001).collect())}
+    assert got == want and got
+
+
+def test_linked_block_spans(spark, many_ranges):
+    # Made-up headers (block, hash, parent): a fork at 4, a gap after 6, and a parent that doesn't match at 9.
+    headers = [(1, "a", "z"), (2, "b", "a"), (2, "b", "a"), (3, "c", "b"), (4, "d", "c"), (4, "e", "c"), (5, "f", "d"), (6, "g", "f"),
+               (8, "h", "g"), (9, "i", "x"), (10, "j", "i"), (11, None, "j")]
+    items = spark.createDataFrame([(b, h and h.encode(), p.encode()) for b, h, p in headers], "block_number long, block_hash binary, parent_hash binary")
+    assert sorted(map(tuple, load_plans.linked_block_spans(items).collect())) == [
+        (1, 3, 3, False), (4, 4, 1, True), (5, 6, 2, False), (8, 8, 1, False), (9, 10, 2, False)]
+
+
+def test_spans_cover_every_given_block_once(spark, sf001):
+    spans = loads.linked_block_spans(spark, sf001).collect()
+    blocks = loads.parse_block_headers(spark, sf001).where("block_hash IS NOT NULL AND parent_hash IS NOT NULL").select("block_number").distinct().count()
+    assert sum(s.blocks for s in spans) == blocks and all(s.blocks == s.to_block - s.from_block + 1 for s in spans)
