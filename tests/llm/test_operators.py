@@ -164,7 +164,7 @@ def test_vectors_are_compared_with_those_of_their_length(spark):
 
 
 def test_boilerplate_goes_and_copies_stay(spark, odd):
-    rows = [(i, f"Menu | Home\nstory {i} " + " ".join(words(i, 20)) + f"\n{'Rare' if i < 3 else i}", "big") for i in range(40)]
+    rows = [(i, f"Menu | Home\nstory {i} " + " ".join(words(i, 20)) + f"\n{'Rare' if i < 2 else i}", "big") for i in range(40)]
     rows += [(100 + i, "copied text\nof two lines", "copies") for i in range(9)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
     clean = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(df).collect()}
@@ -182,6 +182,15 @@ def test_pages_that_are_nearly_all_boilerplate_are_cleaned(spark):
     assert clean == {i: text.replace(f"{menu}\n", "") for i, text, _ in rows} | {51: "", 52: f"{menu}\nhi"}
 
 
+def test_the_share_of_other_pages_decides(spark):
+    """On a host of four pages a line that all have goes, however it ends; pages that are alone, and copies, stay whole."""
+    rows = [(i, f"Menu\t{end}\nstory {i}", "four") for i, end in enumerate(["", "\r", " ", "\t\r"])]
+    rows += [(10, "Menu\nalone", "one")] + [(20 + i, "Menu\ncopied", "copies") for i in range(30)]
+    near = [(50 + i, "\n".join([*(f"line {j}" for j in range(10) if i < 2), f"own {i}"]), "near") for i in range(60)]
+    clean = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows + near, "doc_id long, text string, source string")).collect()}
+    assert clean == {i: f"story {i}" for i in range(4)} | {i: text for i, text, _ in rows[4:] + near}
+
+
 def brute_hits(text, items):
     split = lambda t: "".join(c.lower() if c.isascii() and c.isalpha() else c if c.isdigit() or ord(c) > 127 else " " for c in t or "").split(" ")
     own = [w for w in split(text) if w]
