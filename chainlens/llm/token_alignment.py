@@ -61,38 +61,35 @@ class Aligner:
                        pa.array([bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i) else name.replace("▁", " ").encode()
                                  for i, name in enumerate(names)], pa.large_binary())]
 
-    def encode(self, texts: list[str]) -> list[list]:
+    def encode(self, texts: list[str]) -> list[list[np.ndarray]]:
         """The ids of a blank and each text from the first tokenizer, and of each text from the second, which adds the blank."""
-        return [[self.slow.encode(" " + text, add_special_tokens=False).ids if len(text) > 1000 and LONG_BLANKS.search(text)
-                 else self.fast.encode_ordinary(" " + text) for text in texts],
-                self.pieces.encode(texts, num_threads=1) if texts else []]
+        return [[np.array(self.slow.encode(" " + text, add_special_tokens=False).ids, np.int32)
+                 if len(text) > 1000 and LONG_BLANKS.search(text)
+                 else self.fast.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int32) for text in texts],
+                [np.array(ids, np.int32) for ids in self.pieces.encode(texts, num_threads=1)] if texts else []]
 
     def align(self, texts: list[str | None]) -> dict[str, pa.Array]:
         """Columns with a row for each text: ``n_a, n_b, n_groups, groups, pairs, times``."""
         texts = [text or "" for text in texts]
         sides = self.encode(texts)
-        plain = [(" " + text).encode() for text in texts]
-        same = [bool(text) for text in texts]
-        for ids, table in zip(sides, self.tables):
-            joined = self._bytes(ids, table)
-            same = [ok and a == b for ok, a, b in zip(same, joined, plain)]
+        # The first tokenizer knows every byte, so only the second can lose any.
+        same = [bool(text) and joined == (" " + text).encode() for text, joined in zip(texts, self._bytes(sides[1], self.tables[1]))]
         flat, ends = [], []
         for name, ids, table in zip("ab", sides, self.tables):
-            rows = pa.array([one if ok else [] for one, ok in zip(ids, same)], pa.large_list(pa.int32()))
-            text, tokens = rows.value_parent_indices().cast(pa.int64()), rows.flatten()
-            lengths = pc.binary_length(table.take(tokens))
-            totals = np.concatenate([[0], np.cumsum(np.asarray(lengths))])
-            firsts = np.asarray(rows.offsets) - rows.offsets[0].as_py()
+            firsts = np.cumsum([0, *(len(one) * ok for one, ok in zip(ids, same))])
+            tokens = pa.array(np.concatenate([np.empty(0, np.int32), *(one for one, ok in zip(ids, same) if ok)]))
+            text = pa.LargeListArray.from_arrays(pa.array(firsts), tokens).value_parent_indices().cast(pa.int64())
+            totals = np.concatenate([[0], np.cumsum(np.asarray(pc.binary_length(table).take(tokens)))])
             flat.append((tokens, np.diff(firsts)))
             ends.append(pa.table({"text": text, "end": pa.array(totals[1:] - totals[firsts[:-1]][np.asarray(text)]),
                                   name: pa.array(np.arange(len(tokens)))}))
         return self._linked(len(texts), flat, ends)
 
     @staticmethod
-    def _bytes(ids: list, table: pa.Array) -> list[bytes]:
+    def _bytes(ids: list[np.ndarray], table: pa.Array) -> list[bytes]:
         """The joined bytes of each text's tokens."""
         ends = np.cumsum([0, *map(len, ids)])
-        joined = table.take(pa.array(np.concatenate([np.empty(0, np.int32), *ids]).astype(np.int32)))
+        joined = table.take(pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
         starts = np.frombuffer(joined.buffers()[1], np.int64, len(joined) + 1)[ends] if len(joined) else ends
         data = memoryview(joined.buffers()[2] or b"")
         return [bytes(data[a:b]) for a, b in zip(starts, starts[1:])]
