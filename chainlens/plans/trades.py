@@ -31,7 +31,7 @@ def merged_pair(token_pair: Column) -> Column:
 def daily_pair_volume(trades: DataFrame, as_of=None, chain: str = "ethereum", project: str = "uniswap",
                       pairs=STABLE_WRAPPED_PAIRS, days: int = 7, limit: int = 30) -> DataFrame:
     """USD volume per UTC day of a pair on one project and chain, from ``days`` before ``as_of`` on."""
-    as_of = as_of or _dt.date.today()
+    as_of = as_of or _dt.datetime.now(_dt.timezone.utc).date()
     rows = _recent_pair_trades(trades, as_of, pairs, days).filter(
         (F.col("blockchain") == F.lit(chain)) & (F.col("project") == F.lit(project)))
     return (rows.groupBy(utc_day(F.col("block_time")).alias("day"))
@@ -58,7 +58,7 @@ def _named_trader_groups(trades: DataFrame, ens: DataFrame, as_of, pairs, days:
 def top_named_traders(trades: DataFrame, ens: DataFrame, as_of=None, pairs=STABLE_WRAPPED_PAIRS,
                       days: int = 7, limit: int = 20) -> DataFrame:
     """Traders of the pair with a name row, by USD volume since ``days`` before ``as_of`` (any chain)."""
-    as_of = as_of or _dt.date.today()
+    as_of = as_of or _dt.datetime.now(_dt.timezone.utc).date()
     return (_named_trader_groups(trades, ens, as_of, pairs, days, by_day=False)
             .orderBy(F.col("volume_usd").desc_nulls_last(), F.col("tx_from").asc(), F.col("name").asc_nulls_first())
             .limit(limit))
@@ -67,7 +67,7 @@ def top_named_traders(trades: DataFrame, ens: DataFrame, as_of=None, pairs=STABL
 def daily_named_trader_volume(trades: DataFrame, ens: DataFrame, as_of=None, pairs=STABLE_WRAPPED_PAIRS,
                               days: int = 7, top: int = 20) -> DataFrame:
     """Per UTC day, the ``top`` named traders of the pair by USD volume."""
-    as_of = as_of or _dt.date.today()
+    as_of = as_of or _dt.datetime.now(_dt.timezone.utc).date()
     groups = _named_trader_groups(trades, ens, as_of, pairs, days, by_day=True)
     w = Window.partitionBy("day").orderBy(F.col("volume_usd").desc_nulls_last(), F.col("tx_from").asc(),
                                           F.col("name").asc_nulls_first())
