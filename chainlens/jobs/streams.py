@@ -13,6 +13,7 @@ from chainlens.constants import STABLE_TOKEN, STABLE_WRAPPED_POOL
 from chainlens.operators import sinks
 from chainlens.operators.ingest import swap_load, transfer_load
 from chainlens.operators.sinks import Store
+from chainlens.plans.pools import hourly_flows
 from chainlens.session import new_run_dir
 from chainlens.sources.headers import block_times
 from chainlens.sources.tables import Tables
@@ -62,27 +63,24 @@ def stream_daily_transfer_volume(spark: SparkSession, tables_dir: str, token: st
                                  store_root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The token's daily transfer count and raw volume, kept current from the log stream."""
     store = _store(spark, "stream_daily_volume", store_root)
-    out = f"{store.root}/daily_transfer_volume"
-    q = stream_loads.stream_daily_transfer_volume(log_stream(spark, tables_dir, max_files_per_trigger),
-                                                  _headers_fn(spark, tables_dir), store, transfer_load(token),
-                                                  f"{store.root}/_checkpoints/daily_volume", out)
+    totals = stream_loads.daily_transfer_totals(store, f"{store.root}/daily_transfer_totals")
+    q = stream_loads.stream_load(log_stream(spark, tables_dir, max_files_per_trigger), _headers_fn(spark, tables_dir), store,
+                                 transfer_load(token), f"{store.root}/_checkpoints/daily_volume", totals=totals)
     q.awaitTermination()
-    if not sinks.path_exists(spark, out):
-        return spark.createDataFrame([], "day date, transfers long, volume_raw decimal(38,0)")
-    return stream_loads.read_buckets(spark, out, "transfers", ["day", "transfers", "volume_raw"])
+    current = totals.read()
+    return spark.createDataFrame([], "day date, transfers long, volume_raw decimal(38,0)") if current is None else current
 
 
 def stream_pool_hourly_flows(spark: SparkSession, tables_dir: str, pool: str = STABLE_WRAPPED_POOL,
                              store_root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The pool's hourly swaps and exact flows, kept current from the log stream."""
     store = _store(spark, "stream_pool_hourly", store_root)
-    out = f"{store.root}/pool_hourly_flows"
-    q = stream_loads.stream_pool_hourly_flows(log_stream(spark, tables_dir, max_files_per_trigger),
-                                              _headers_fn(spark, tables_dir), store, swap_load(pool),
-                                              f"{store.root}/_checkpoints/pool_hourly", out)
+    totals = stream_loads.hourly_pool_totals(store, f"{store.root}/pool_hourly_totals", pool)
+    q = stream_loads.stream_load(log_stream(spark, tables_dir, max_files_per_trigger), _headers_fn(spark, tables_dir), store,
+                                 swap_load(pool), f"{store.root}/_checkpoints/pool_hourly", totals=totals)
     q.awaitTermination()
-    columns = ["hour", "swaps", "senders", "amount0_in", "amount0_out", "amount1_in", "amount1_out"]
-    if not sinks.path_exists(spark, out):
+    current = totals.read()
+    if current is None:
         return spark.createDataFrame([], "hour timestamp, swaps long, senders long, amount0_in decimal(38,0), "
                                          "amount0_out decimal(38,0), amount1_in decimal(38,0), amount1_out decimal(38,0)")
-    return stream_loads.read_buckets(spark, out, "swaps", columns)
+    return hourly_flows(current)

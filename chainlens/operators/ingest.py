@@ -171,7 +171,8 @@ def store_rows(load: EventLoad, logs: DataFrame, headers: DataFrame, start: int
     return load.shape(with_block_time(load.decode(good), headers))
 
 
-def prepare_batch(load: EventLoad, logs: DataFrame, headers: DataFrame, start: int | None, end: int | None):
+def prepare_batch(load: EventLoad, logs: DataFrame, headers: DataFrame | Callable[[DataFrame], DataFrame], start: int | None,
+                  end: int | None):
     """Decoded, timed and shaped store rows and the quarantined selected logs (both materialised).
 
     The raw logs are scanned once: the selected logs, with their validation
@@ -185,17 +186,28 @@ def prepare_batch(load: EventLoad, logs: DataFrame, headers: DataFrame, start: i
     checked = materialize(checked, "selected-logs")
     good = checked.filter(F.col("reason").isNull()).drop("reason").withColumns(normalized_columns())
     bad = checked.filter(F.col("reason").isNotNull())
-    rows = materialize(load.shape(with_block_time(load.decode(good), headers)), "batch")
+    decoded = load.decode(good)
+    if callable(headers):
+        decoded = materialize(decoded, "decoded-logs")
+        headers = headers(distinct_blocks(decoded))
+    rows = materialize(load.shape(with_block_time(decoded, headers)), "batch")
     return rows, bad
 
 
-def write_batch(store: Store, load: EventLoad, rows: DataFrame, bad: DataFrame,
-                replace_higher_blocks: bool = False) -> LoadResult:
-    """Quarantine, then events, then block times, then the ledger (last)."""
+#: Called with the rows that a write adds and the stored ones that they replace (None if there can be none), before it.
+BeforeWrite = Callable[[DataFrame, DataFrame | None], None]
+
+
+def write_batch(store: Store, load: EventLoad, rows: DataFrame, bad: DataFrame, replace_higher_blocks: bool = False,
+                before_events: BeforeWrite | None = None) -> LoadResult:
+    """Quarantine, then events, then block times, then the ledger (last).
+
+    ``before_events`` is only called with ``replace_higher_blocks``.
+    """
     quarantined = sinks.insert_if_absent(store, QUARANTINE, bad.dropDuplicates(list(QUARANTINE.key)))
     n = rows.count()
     if replace_higher_blocks:
-        events = _insert_or_lower_block(store, load.table, rows, n)
+        events = _insert_or_lower_block(store, load.table, rows, n, before_events)
     else:
         events = sinks.insert_if_absent(store, load.table, rows, n)
     blocks = sinks.insert_if_absent(store, BLOCK_CACHE, rows.select("block_number", "block_time").distinct())
@@ -203,7 +215,8 @@ def write_batch(store: Store, load: EventLoad, rows: DataFrame, bad: DataFrame,
     return LoadResult(events, blocks, ledger, quarantined, (None, None))
 
 
-def _insert_or_lower_block(store: Store, table: StoreTable, rows: DataFrame, n: int) -> DataFrame:
+def _insert_or_lower_block(store: Store, table: StoreTable, rows: DataFrame, n: int,
+                           before: BeforeWrite | None = None) -> DataFrame:
     """Add rows whose key is unseen or stored only from higher blocks, then mark those higher copies superseded.
 
     So the current rows keep the lowest block, as a batch load does. Both writes
@@ -211,13 +224,17 @@ def _insert_or_lower_block(store: Store, table: StoreTable, rows: DataFrame, n:
     one with the same rows, which finds the lower copy stored and marks the others.
     """
     if n == 0 or not store.exists(table):
+        if before is not None:
+            before(rows, None)
         return sinks.insert_if_absent(store, table, rows, n)
     key = list(table.key)
-    stored = store.read_raw(table).select(*key, "block_number").join(rows.select(*key), key, "left_semi")
+    stored = store.read_raw(table).select(*key, "block_number", "block_month").join(rows.select(*key), key, "left_semi")
     stored = materialize(stored, "stored-keys")
     lowest = stored.groupBy(*key).agg(F.min("block_number").alias("_lowest"))
     lower = (F.col("_lowest").isNull() | (F.col("block_number") < F.col("_lowest")))
     added = materialize(rows.join(lowest, key, "left").where(lower).select(*table.schema.fieldNames()), "added-rows")
+    if before is not None:
+        before(added, _current_copies(store, table, stored, added))
     writer = added.write.mode("append")
     if table.partition_by:
         writer = writer.partitionBy(*table.partition_by)
@@ -228,6 +245,18 @@ def _insert_or_lower_block(store: Store, table: StoreTable, rows: DataFrame, n:
     return added
 
 
+def _current_copies(store: Store, table: StoreTable, stored: DataFrame, added: DataFrame) -> DataFrame | None:
+    """The stored rows that ``added`` replaces; only the months that hold them are opened."""
+    key = list(table.key)
+    replaced = (stored.join(added.select(*key), key, "left_semi").groupBy(*key)
+                .agg(F.min_by(F.struct("block_number", "block_month"), "block_number").alias("lowest")).select(*key, "lowest.*"))
+    months = [row.block_month for row in replaced.select("block_month").distinct().collect()]
+    if not months:
+        return None
+    return (store.read_raw(table).where(F.col("block_month").isin(months))
+            .join(replaced.drop("block_month"), [*key, "block_number"], "left_semi"))
+
+
 def run_load(store: Store, load: EventLoad, logs: DataFrame, headers: DataFrame, head: int | None = None,
              max_lookback: int | None = None, from_block: int | None = None, to_block: int | None = None,
              use_cursor: bool = True) -> LoadResult:

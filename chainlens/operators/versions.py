@@ -15,6 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 _DONE = "_SUCCESS"
 
 
+def finished_folders(spark: SparkSession, root: str, kind: str) -> list[tuple[int, str]]:
+    """Number and path of the folders ``<kind>-<number>-...`` under ``root`` that were written to the end, in order."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted((int(name.split("-")[1]), f"{root}/{name}") for name in names
+                  if name.startswith(f"{kind}-") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/{_DONE}")))
+
+
+def write_folder(rows: DataFrame, root: str, kind: str, number: int, *partition_by: str) -> str:
+    """Write ``rows`` as a folder that :func:`finished_folders` lists once it is complete."""
+    path = f"{root}/{kind}-{number:08}-{uuid.uuid4().hex[:8]}"
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").partitionBy(*partition_by).parquet(path)
+    return path
+
+
 class VersionedTable:
     """A folder of numbered versions of one Parquet table; one writer at a time is assumed."""
 
@@ -24,12 +41,7 @@ class VersionedTable:
 
     def _versions(self) -> list[tuple[int, str]]:
         """Number and folder of all complete versions, in order."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
-        return sorted((int(name.split("-")[1]), f"{self.root}/{name}") for name in names
-                      if name.startswith("version-") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/{_DONE}")))
+        return finished_folders(self.spark, self.root, "version")
 
     def current(self) -> str | None:
         """The folder of the newest complete version."""
@@ -43,6 +55,5 @@ class VersionedTable:
     def replace(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Make ``rows``, which may come from the current version, the next one."""
         versions = self._versions()
-        path = f"{self.root}/version-{versions[-1][0] + 1 if versions else 1:08}-{uuid.uuid4().hex[:8]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").partitionBy(*partition_by).parquet(path)
+        write_folder(rows, self.root, "version", versions[-1][0] + 1 if versions else 1, *partition_by)
         return self.read()

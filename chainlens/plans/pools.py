@@ -40,6 +40,18 @@ def pool_flows(swaps: DataFrame, pool: str, bucket: str = "day") -> DataFrame:
                  *_flow_aggregates(F.col("amount0_raw"), F.col("amount1_raw"))))
 
 
+def hourly_flows_by_sender(swaps: DataFrame, pool: str) -> DataFrame:
+    """Swap count and exact token flows of one pool per UTC hour and sender."""
+    return (swaps.filter(F.col("pool_address") == literal_bytes(pool)).groupBy(utc_hour(F.col("block_time")).alias("hour"), "sender")
+            .agg(F.count(F.lit(1)).alias("swaps"), *_flow_aggregates(F.col("amount0_raw"), F.col("amount1_raw"))))
+
+
+def hourly_flows(by_sender: DataFrame) -> DataFrame:
+    """:func:`pool_flows` per hour, from the flows of each sender."""
+    flows = [checked_sum(F.col(name)).alias(name) for name in ("amount0_in", "amount0_out", "amount1_in", "amount1_out")]
+    return by_sender.groupBy("hour").agg(F.sum("swaps").alias("swaps"), F.count("sender").alias("senders"), *flows)
+
+
 def word_to_double(word_bytes_col: Column) -> Column:
     """A 32-byte unsigned word as a double (limb by limb, so any width works)."""
     h = F.lower(F.hex(word_bytes_col))

@@ -12,20 +12,19 @@ a batch load over everything consumed so far.
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chainlens.functions.calendar import utc_day
 from chainlens.operators import sinks
-from chainlens.operators.ingest import EventLoad, prepare_batch, write_batch
+from chainlens.operators.ingest import EventLoad, prepare_batch, times_of, write_batch
 from chainlens.operators.sinks import BLOCK_CACHE, Store
 from chainlens.plans.common import checked_sum, strict_amount
-from chainlens.plans.pools import pool_flows
+from chainlens.plans.pools import hourly_flows_by_sender
+from chainlens.session import scratch_scope
 from chainlens.sources.headers import block_times
-from chainlens.session import materialize, scratch_scope
+from chainlens.streaming.totals import RunningTotals
 
 
 def _start(stream: DataFrame, process, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
@@ -35,34 +34,29 @@ def _start(stream: DataFrame, process, checkpoint: str, available_now: bool, nam
 
 
 def stream_load(log_stream: DataFrame, headers, store: Store, load: EventLoad, checkpoint: str,
-                available_now: bool = True,
-                after_batch: Callable[[DataFrame, DataFrame, int], None] | None = None) -> StreamingQuery:
-    """Run a load over a stream of raw logs; ``after_batch(rows, stored_before, batch_id)`` runs last.
+                available_now: bool = True, totals: RunningTotals | None = None) -> StreamingQuery:
+    """Run a load over a stream of raw logs, and keep ``totals`` of its events current.
 
     ``headers`` is a block-time DataFrame, or a function returning one that is
-    called per micro-batch so newly landed header files are seen.
+    called per micro-batch so newly landed header files are seen. It is read only
+    for blocks whose time the store lacks. Totals begin with what the store holds;
+    from then on this stream must be the only writer of its events.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        def count_in(added: DataFrame, replaced: DataFrame | None) -> None:
+            if not totals.started() and store.exists(load.table):
+                added = added.unionByName(store.read(load.table))
+            totals.add(batch_id, added, replaced)
+
         with scratch_scope(batch.sparkSession):
-            block_headers = headers() if callable(headers) else headers
-            rows, bad = prepare_batch(load, batch, block_headers, None, None)
-            before = None
-            if after_batch is not None:
-                before = _stored_copies(store, load.table, rows)
-            write_batch(store, load, rows, bad, replace_higher_blocks=True)
-            if after_batch is not None:
-                after_batch(rows, before, batch_id)
+            rows, bad = prepare_batch(load, batch, lambda blocks: times_of(store, blocks, headers() if callable(headers) else headers),
+                                      None, None)
+            write_batch(store, load, rows, bad, replace_higher_blocks=True, before_events=totals and count_in)
 
     return _start(log_stream, process, checkpoint, available_now, f"load-{load.load_table}")
 
 
-def _stored_copies(store: Store, table: sinks.StoreTable, rows: DataFrame) -> DataFrame:
-    """Stored rows (superseded ones included) that share a key with the offered rows."""
-    key = list(table.key)
-    return materialize(store.read_raw(table).join(rows.select(*key).distinct(), key, "left_semi"), "stored-copies")
-
-
 def stream_block_times(header_stream: DataFrame, store: Store, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Maintain ``block_cache`` from header responses arriving as a stream (insert-if-absent)."""
@@ -75,78 +69,19 @@ def stream_block_times(header_stream: DataFrame, store: Store, checkpoint: str,
 
 
 # ---------------------------------------------------------------------------
-# Aggregates kept current from the store
+# Totals kept current
 
 
-def _touched(rows: DataFrame, before: DataFrame | None, bucket_col) -> list:
-    touched = rows.select(bucket_col.alias("b"))
-    if before is not None:
-        touched = touched.unionByName(before.select(bucket_col.alias("b")))
-    return [r["b"] for r in touched.distinct().collect()]
-
-
-def refresh_buckets(store: Store, table: sinks.StoreTable, aggregate: Callable[[DataFrame], DataFrame],
-                    day_col: Callable, days: list, out_path: str, count_col: str) -> None:
-    """Recompute the aggregate for the given UTC days from the store and overwrite those days only.
-
-    Recomputing from the store makes the refresh idempotent: a replayed
-    micro-batch writes the same rows again.
-    """
-    if not days:
-        return
-    months = sorted({d.replace(day=1) for d in days})
-    current = store.read(table).filter(F.col("block_month").isin(months))
-    current = current.filter(day_col(F.col("block_time")).isin(days))
-    result = aggregate(current)
-    # A day whose rows all moved to another day is rewritten with a zero-count placeholder.
-    spark = store.spark
-    emptied = (spark.createDataFrame([(d,) for d in days], "bucket_day date")
-               .join(result.select("bucket_day").distinct(), "bucket_day", "left_anti"))
-    placeholders = emptied.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name != count_col
-                                    else F.lit(0).cast("long").alias(f.name)
-                                    for f in result.schema.fields if f.name != "bucket_day"], "bucket_day")
-    result = result.unionByName(placeholders)
-    (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket_day").parquet(out_path))
-
-
-def daily_transfer_aggregate(rows: DataFrame) -> DataFrame:
+def daily_transfer_totals(store: Store, root: str) -> RunningTotals:
     """Transfers and raw volume per UTC day (an amount of 10^38 or more fails)."""
-    day = utc_day(F.col("block_time"))
-    return (rows.groupBy(day.alias("day"))
-            .agg(F.count(F.lit(1)).alias("transfers"), checked_sum(strict_amount(F.col("amount_raw"))).alias("volume_raw"))
-            .withColumn("bucket_day", F.col("day")))
 
-
-def hourly_pool_aggregate(pool: str) -> Callable[[DataFrame], DataFrame]:
     def aggregate(rows: DataFrame) -> DataFrame:
-        return pool_flows(rows, pool, "hour").withColumn("bucket_day", utc_day(F.col("hour")))
-    return aggregate
-
-
-def read_buckets(spark, path: str, count_col: str, columns: list[str]) -> DataFrame:
-    """Current rows of a maintained aggregate (placeholders left out)."""
-    return spark.read.parquet(path).filter(F.col(count_col) > 0).select(*columns)
-
-
-def stream_daily_transfer_volume(log_stream: DataFrame, headers, store: Store, load: EventLoad,
-                                 checkpoint: str, out_path: str, available_now: bool = True) -> StreamingQuery:
-    """Keep a token's daily transfer count and volume current; late logs update their day."""
-
-    def after(rows: DataFrame, before: DataFrame, batch_id: int) -> None:
-        days = _touched(rows, before, utc_day(F.col("block_time")))
-        refresh_buckets(store, load.table, daily_transfer_aggregate, utc_day, days, out_path, "transfers")
-
-    return stream_load(log_stream, headers, store, load, checkpoint, available_now, after)
-
+        return rows.groupBy(utc_day(F.col("block_time")).alias("day")).agg(
+            F.count(F.lit(1)).alias("transfers"), checked_sum(strict_amount(F.col("amount_raw"))).alias("volume_raw"))
 
-def stream_pool_hourly_flows(log_stream: DataFrame, headers, store: Store, load: EventLoad,
-                             checkpoint: str, out_path: str, available_now: bool = True) -> StreamingQuery:
-    """Keep a pool's hourly swaps and exact flows current; late logs update their hour."""
-    aggregate = hourly_pool_aggregate(load.address)
+    return RunningTotals(store.spark, root, aggregate, ("day",), "transfers")
 
-    def after(rows: DataFrame, before: DataFrame, batch_id: int) -> None:
-        days = _touched(rows, before, utc_day(F.col("block_time")))
-        refresh_buckets(store, load.table, aggregate, utc_day, days, out_path, "swaps")
 
-    return stream_load(log_stream, headers, store, load, checkpoint, available_now, after)
+def hourly_pool_totals(store: Store, root: str, pool: str) -> RunningTotals:
+    """A pool's swaps and exact flows per UTC hour and sender; :func:`~chainlens.plans.pools.hourly_flows` sums them up."""
+    return RunningTotals(store.spark, root, lambda rows: hourly_flows_by_sender(rows, pool), ("hour", "sender"), "swaps")
