@@ -3,7 +3,7 @@
 The benchmark's windows of ten words are broadcast as a set of hashes, and each
 document's word windows are looked up in it; hits are verified word by word. A
 benchmark larger than ``block_bytes`` is looked up in several passes, each with
-a part of its items, so what is broadcast stays bounded.
+a part of its items, so a worker indexes no more than one part at a time.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class WindowIndex:
-    """The word windows of some benchmark items, in arrays sorted by hash."""
+    """The distinct word windows of some benchmark items, in arrays sorted by hash."""
 
     def __init__(self, items: list[tuple[int, str]], size: int = WINDOW_WORDS):
         self.numbers: dict[bytes, int] = {}
@@ -47,8 +47,22 @@ class WindowIndex:
             hashes = np.concatenate([self._hash(numbered[i], length) for i in chosen])
             starts = _ranges(firsts[chosen], counts)
             owners = np.repeat(np.array([items[i][0] for i in chosen], np.int64), counts)
-            order = np.argsort(hashes, kind="stable")
-            self.windows[length] = hashes[order], starts[order], owners[order]
+            self.windows[length] = self._distinct(hashes, starts, owners, length)
+
+    def _distinct(self, hashes: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+        """Hash and start of each distinct window in order of hashes, the owners of all, and where each window's owners begin."""
+        order = np.argsort(hashes, kind="stable")
+        hashes, starts, owners = hashes[order], starts[order], owners[order]
+        new = np.ones(len(hashes), bool)
+        new[1:] = hashes[1:] != hashes[:-1]
+        for k in range(length):
+            new[1:] |= self.words[starts[1:] + k] != self.words[starts[:-1] + k]
+        window = np.cumsum(new) - 1
+        order = np.lexsort((owners, window))
+        window, owners = window[order], owners[order]
+        first = np.ones(len(owners), bool)
+        first[1:] = (window[1:] != window[:-1]) | (owners[1:] != owners[:-1])
+        return hashes[new], starts[new], owners[first], np.searchsorted(window[first], np.arange(new.sum() + 1))
 
     @staticmethod
     def _hash(ids: np.ndarray, length: int) -> np.ndarray:
@@ -65,7 +79,7 @@ class WindowIndex:
         ids = np.fromiter((self.numbers.get(word, 0) for word in words), np.uint64, len(words))
         unknown = np.concatenate([[0], np.cumsum(ids == 0)])
         ranges, items = [], set()
-        for length, (hashes, at, owners) in self.windows.items():
+        for length, (hashes, at, owners, bounds) in self.windows.items():
             if length > len(ids):
                 continue
             starts = np.flatnonzero(unknown[length:] == unknown[:-length])
@@ -79,7 +93,8 @@ class WindowIndex:
             for k in range(length):
                 same &= self.words[at[found] + k] == ids[starts + k]
             ranges += [(start, start + length - 1) for start in np.unique(starts[same]).tolist()]
-            items.update(np.unique(owners[found[same]]).tolist())
+            found = np.unique(found[same])
+            items.update(owners[_ranges(bounds[found], bounds[found + 1] - bounds[found])].tolist())
         return {"n_words": len(words), "ranges": merge_ranges(ranges), "item_ids": sorted(items)}
 
 
