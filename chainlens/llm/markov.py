@@ -61,6 +61,21 @@ def count_words(texts: DataFrame) -> DataFrame:
     return (texts.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def frequent_words(counts: DataFrame, most: int = FREQUENT_WORDS) -> DataFrame:
+    """The words above some count, at most ``most``: all, or as many as whole classes of similar counts allow.
+
+    Counts that differ by about 1 % share a class. Only the sizes of the classes, under 3,000, decide where the line is drawn.
+    """
+    level = F.floor(F.log2("n") * 64)
+    least, words = None, 0
+    for row in sorted(counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True):
+        words += row.words
+        if words > most:
+            break
+        least = row.level
+    return counts.where(level >= least if least is not None else F.lit(False)).select("word", "n")
+
+
 @dataclass
 class Lexicon:
     """Frequent words with their counts, and the totals of each shared symbol."""
@@ -73,7 +88,7 @@ class Lexicon:
 
     @staticmethod
     def of(counts: DataFrame) -> Lexicon:
-        top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
+        top = sorted(frequent_words(counts).collect(), key=lambda row: (-row.n, bytes(row.word)))
         ending = F.crc32(F.substring("word", -3, 3)) % SHARED_SYMBOLS
         totals = np.zeros((SHARED_SYMBOLS, 2), np.int64)
         for row in counts.groupBy(ending.alias("symbol")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
