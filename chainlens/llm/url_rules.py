@@ -3,7 +3,7 @@
 Explicit rules come first. For all other URLs, FP-growth finds combinations of
 URL tokens (parts of host and path) that are frequent among labelled URLs, and
 those that predict a bad label with enough confidence block a URL that contains
-them. Each mined rule stands in an inverted index under its rarest token, so a
+them. Each mined rule stands in an inverted index under its rarest tokens, so a
 URL meets only the rules that one of its tokens brings up.
 """
 
@@ -53,32 +53,56 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(suffixes, words))
 
 
+def token_groups(baskets: DataFrame, min_baskets: float) -> DataFrame:
+    """``name, members``: the tokens in at least ``min_baskets`` baskets, those that always occur together in one group.
+
+    Tokens with the same baskets have the same sums of two 64-bit hashes over them. ``baskets`` has ``basket`` and ``tokens``.
+    """
+    def mark(seed):
+        return F.sum(F.xxhash64("basket", F.lit(seed)).cast("decimal(20,0)")).alias(f"mark{seed}")
+
+    return (baskets.select("basket", F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"), mark(1), mark(2))
+            .where(F.col("n") >= min_baskets).groupBy("n", "mark1", "mark2").agg(F.sort_array(F.collect_list("token")).alias("members"))
+            .select(F.col("members")[0].alias("name"), "members"))
+
+
 def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.8, min_urls: int = 10) -> DataFrame:
     """``tokens, confidence, lift`` of the token combinations that predict a bad label.
 
     A combination must occur in the share ``min_support`` of the URLs, and in ``min_urls`` of them.
     ``labelled`` has ``tokens`` and the boolean ``bad``; rows with null in either are ignored.
+    Tokens that always occur together are mined as one, as each combination of them would say the same: ``tokens`` is an
+    array of such groups, and a URL meets the rule with one token of each.
     """
-    baskets = labelled.where("tokens IS NOT NULL AND bad IS NOT NULL").select(
-        F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items"))
-    least = min(1.0, max(min_support, min_urls / max(1, baskets.count())))
+    rows = labelled.where("tokens IS NOT NULL AND bad IS NOT NULL").select("tokens", "bad")
+    rows = materialize(rows, "labelled-urls").withColumn("basket", F.monotonically_increasing_id())
+    n = rows.count()
+    least = min(1.0, max(min_support, min_urls / max(1, n)))
+    groups = materialize(token_groups(rows, least * n * (1 - 1e-9)), "token-groups")
+    # A group's first token stands for it, since it occurs wherever the others do.
+    named = rows.select("basket", "bad", F.explode_outer("tokens").alias("name")).join(groups.select("name", F.lit(True).alias("own")), "name", "left")
+    baskets = named.groupBy("basket", "bad").agg(F.collect_set(F.when(F.col("own"), F.col("name"))).alias("items"))
+    baskets = baskets.select(F.when(F.col("bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items")).alias("items"))
     rules = FPGrowth(minSupport=least, minConfidence=min_confidence).fit(baskets).associationRules
-    return (rules.where(F.array_contains("consequent", BAD) & (F.col("lift") > 1))
-            .select(F.col("antecedent").alias("tokens"), "confidence", "lift"))
+    rules = rules.where(F.array_contains("consequent", BAD) & (F.col("lift") > 1)).withColumn("rule", F.xxhash64(F.array_sort("antecedent")))
+    return (rules.withColumn("name", F.explode("antecedent")).join(groups, "name")
+            .groupBy("rule", "confidence", "lift").agg(F.collect_list("members").alias("tokens")).drop("rule"))
 
 
 def blocked_by_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The distinct ``key`` of the ``urls(key, tokens)`` that contain all tokens of some rule."""
-    uses = rules.select(F.explode("tokens").alias("token")).distinct()
+    """The distinct ``key`` of the ``urls(key, tokens)`` that contain a token of each group of some rule."""
+    uses = rules.select(F.explode(F.flatten("tokens")).alias("token")).distinct()
     tokens = urls.select("key", "tokens", F.explode("tokens").alias("token"))
     counts = tokens.join(uses, "token").groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    rarest = (rules.withColumn("rule_id", F.xxhash64(F.array_sort("tokens"))).withColumn("token", F.explode("tokens"))
-              .join(counts, "token").groupBy("rule_id")
-              .agg(F.min(F.struct("n", "token")).alias("least"), F.first("tokens").alias("rule_tokens"))
-              .select(F.col("least.token").alias("token"), "rule_tokens"))
+    # Each rule stands under the tokens of its rarest group; a token that no URL has counts zero.
+    groups = (rules.withColumn("rule_id", F.xxhash64(F.array_sort("tokens"))).withColumn("members", F.explode("tokens"))
+              .withColumn("token", F.explode("members")).join(counts, "token", "left")
+              .groupBy("rule_id", "members").agg(F.sum(F.coalesce("n", F.lit(0))).alias("n"), F.first("tokens").alias("rule_tokens")))
+    rarest = (groups.groupBy("rule_id").agg(F.min(F.struct("n", "members")).alias("least"), F.first("rule_tokens").alias("rule_tokens"))
+              .select(F.explode("least.members").alias("token"), "rule_tokens"))
     index = materialize(rarest, "url-rules")
-    return (tokens.join(index, "token").where(F.size(F.array_except("rule_tokens", "tokens")) == 0)
-            .select("key").distinct())
+    met = F.forall("rule_tokens", lambda members: F.arrays_overlap(members, F.col("tokens")))
+    return tokens.join(index, "token").where(met).select("key").distinct()
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str, str]], min_support: float = 0.002,

@@ -226,6 +226,22 @@ def items_text():
     return "é" + " ".join(words(99, 12, 60))
 
 
+def test_equal_windows_are_stored_and_met_once():
+    index = decontaminate.WindowIndex([(1, "a " * 2000), (2, "a " * 12 + "b"), (3, "c")])
+    hashes, starts, owners, bounds = index.windows[10]
+    assert len(hashes) == len(starts) == 2 and sorted(owners.tolist()) == [1, 2, 2] and bounds[-1] == 3
+    found = index.hits("x " + "a " * 20_000 + "c")
+    assert found == {"n_words": 20_002, "ranges": [{"first": 1, "last": 20_001}], "item_ids": [1, 2, 3]}
+    assert index.hits("b " + "a " * 9 + "b")["item_ids"] == [2]
+
+
+def test_frequent_words_end_between_classes_of_counts(spark):
+    counts = spark.createDataFrame([(f"w{i}".encode(), n) for i, n in enumerate([900, 50, 50, 7, 7, 7, 1, 1])], "word binary, n long")
+    for most, want in ((100, 8), (8, 8), (7, 6), (6, 6), (5, 3), (2, 1), (0, 0)):
+        assert markov.frequent_words(counts, most).count() == want
+    assert markov.frequent_words(counts.limit(0)).count() == 0
+
+
 def test_markov_scores_are_probabilities(spark, odd):
     random_words = random.Random(5)
     texts = [" ".join(random_words.choice(group) for _ in range(40)) for i in range(200)
@@ -281,6 +297,20 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages, labels.limit(0), jobs.URL_RULES).count() == len(urls)
 
 
+def test_tokens_that_always_occur_together_are_mined_as_one(spark):
+    """40 bad URLs share 25 words, half of them two more; single combinations would be over 33 million."""
+    shared = [f"path:s{i}" for i in range(25)]
+    rows = [([*shared, *(["path:x", "path:y"] if i % 2 else []), f"path:own{i}"], True) for i in range(40)] + [(["path:x", "path:good"], False)] * 60
+    rules = url_rules.mine_rules(spark.createDataFrame(rows, "tokens array<string>, bad boolean"))
+    assert {frozenset(map(tuple, r.tokens)) for r in rules.collect()} == {
+        frozenset(some) for some in ([tuple(sorted(shared))], [("path:y",)], [tuple(sorted(shared)), ("path:y",)],
+                                     [tuple(sorted(shared)), ("path:x",)], [("path:x",), ("path:y",)],
+                                     [tuple(sorted(shared)), ("path:x",), ("path:y",)])}
+    urls = [("one", ["path:s7"]), ("none", ["path:x", "path:new"]), ("pair", ["path:y", "path:x"]), ("empty", [])]
+    urls = spark.createDataFrame(urls, "key string, tokens array<string>")
+    assert {r.key for r in url_rules.blocked_by_rules(urls, rules).collect()} == {"one", "pair"}
+
+
 def test_urls_are_judged_by_the_labels_of_their_documents(spark, tmp_path):
     endings = ["", ".html", "/", "?page=2", "#top"]
     urls = [f"http://{'bad' if doc % 3 == 0 else 'good'}.net/en/{doc}{endings[doc % 5]}" for doc in range(1000, 1090)]
