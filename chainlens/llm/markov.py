@@ -31,8 +31,9 @@ ADDED = 0.1
 OWN_SYMBOLS, SHARED_SYMBOLS = 4096, 1024
 SYMBOLS = OWN_SYMBOLS + SHARED_SYMBOLS
 FREQUENT_WORDS = 65_536
+REMEMBERED_WORDS = 300_000
 STATES = 6
-BATCH_TOKENS = 1_000_000
+BATCH_TOKENS = 250_000
 PIECE_TOKENS = 1000
 
 
@@ -115,7 +116,7 @@ class Reader:
 
     def read(self, text: str | None) -> dict:
         words, known, first = tokens_of(text), self.known, self.first_rare
-        if len(known) > 1_000_000:
+        if len(known) > REMEMBERED_WORDS:
             self.known = known = dict(self.lexicon.frequent)
         for word in words:
             if word not in known:
@@ -166,8 +167,16 @@ class Model:
         return states, scales, seen
 
     def log_likelihoods(self, batch: Batch) -> np.ndarray:
-        """The exact log10 probability of each sequence of the batch."""
-        return batch.sums(np.log10(self.forward(batch)[1]))
+        """The exact log10 probability of each sequence of the batch; only the latest states are kept."""
+        emit, now, at = self.emit.T, np.tile(self.start, (batch.active[0], 1)), 0
+        total = np.zeros(len(batch.order))
+        for n in batch.active:
+            now = now[:n] * emit[batch.symbols[at:at + n]]
+            scale = now.sum(1)
+            total[batch.order[:n]] += np.log10(scale)
+            now = (now / scale[:, None]) @ self.step
+            at += n
+        return total
 
     def expected_counts(self, batch: Batch) -> np.ndarray:
         """How often each first state, step and emission is expected in the batch."""
@@ -198,10 +207,6 @@ class Batch:
         position = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         turn = np.argsort(position, kind="stable")
         self.symbols = np.concatenate([sequences[i] for i in self.order])[turn]
-        self.row = np.repeat(self.order, lengths)[turn]
-
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, values, len(self.order))
 
     def places_before(self) -> np.ndarray:
         """For each symbol that isn't its sequence's first, the place of the one before it."""
