@@ -48,6 +48,18 @@ def agreed_per_key(df: DataFrame, key: list[str], block_col: str = "block_number
     return found.where(reduce(Column.__and__, same)).select(*key, "_least.*")
 
 
+def lowest_copies(df: DataFrame, key: list[str], block_col: str = "block_number") -> DataFrame:
+    """The copies of each key at its lowest block: one row if they agree, else the two that lie furthest apart.
+
+    So a second row shows that a key is contradictory, however many copies it has.
+    """
+    rest = [c for c in df.columns if c not in key and c != block_col]
+    found = df.groupBy(*key).agg(F.min(F.struct(block_col, *rest)).alias("_least"),
+                                 F.max(F.struct((-F.col(block_col)).alias(block_col), *rest)).alias("_most"))
+    most = F.struct(F.col(f"_least.{block_col}"), *[F.col(f"_most.{c}") for c in rest])
+    return found.select(*key, F.explode(F.array_distinct(F.array("_least", most))).alias("_copy")).select(*key, "_copy.*").select(*df.columns)
+
+
 def _transfer_fields(valid: DataFrame) -> DataFrame:
     return valid.filter(_is_event(TRANSFER_TOPIC, 3, 1)).select(
         F.col("tx_hash_bin").alias("tx_hash"),

@@ -199,14 +199,17 @@ BeforeWrite = Callable[[DataFrame, DataFrame | None], None]
 
 
 def write_batch(store: Store, load: EventLoad, rows: DataFrame, bad: DataFrame, replace_higher_blocks: bool = False,
-                before_events: BeforeWrite | None = None) -> LoadResult:
+                before_events: BeforeWrite | None = None,
+                merge: Callable[[Store, StoreTable, DataFrame], DataFrame] | None = None) -> LoadResult:
     """Quarantine, then events, then block times, then the ledger (last).
 
-    ``before_events`` is only called with ``replace_higher_blocks``.
+    ``before_events`` is only called with ``replace_higher_blocks``. ``merge`` adds the events in its own way and returns those added.
     """
     quarantined = sinks.insert_if_absent(store, QUARANTINE, bad.dropDuplicates(list(QUARANTINE.key)))
     n = rows.count()
-    if replace_higher_blocks:
+    if merge is not None:
+        events = merge(store, load.table, rows)
+    elif replace_higher_blocks:
         events = _insert_or_lower_block(store, load.table, rows, n, before_events)
     else:
         events = sinks.insert_if_absent(store, load.table, rows, n)

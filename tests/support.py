@@ -24,10 +24,10 @@ def tables_dir(scale: str = "sf0.01") -> str:
     return os.path.join(data_root(), scale)
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
+def duck(folder: str, tables=tuple(TABLES)) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from chainlens.jobs import dashboards, loads
+from chainlens.jobs import dashboards, loads, nightly
 from tests import support
 
 JOBS = {
@@ -57,6 +57,7 @@ JOBS = {
     "pool_hourly_ohlc": loads.pool_hourly_ohlc,
     "reconcile_transfers": loads.reconcile_transfers,
     "reconcile_swaps_to_trades": loads.reconcile_swaps_to_trades,
+    "nightly_dashboard_refresh": nightly.nightly_dashboard_refresh,
 }
 
 
