@@ -27,7 +27,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm.workers import ship_package, texts_of
+from chainlens.llm.workers import kept, ship_package, texts_of
 
 #: Contractions, words, numbers, other signs and white space; a word may start with one blank.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -203,15 +203,9 @@ class BytePairCodec:
         return tuple(path)
 
 
-_codecs: dict[str, BytePairCodec] = {}
-
-
 def _codec(name: str, ranks) -> BytePairCodec:
     """This worker's codec for the broadcast ranks."""
-    if name not in _codecs:
-        _codecs.clear()
-        _codecs[name] = BytePairCodec(ranks.value)
-    return _codecs[name]
+    return kept("codec", name, lambda: BytePairCodec(ranks.value))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

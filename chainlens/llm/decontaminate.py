@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.llm.workers import ship_package, texts_of
+from chainlens.llm.workers import kept, ship_package, texts_of
 
 WINDOW_WORDS = 10
 #: Digits, letters and all bytes of non-ASCII characters make words; everything else separates them.
@@ -103,15 +103,9 @@ def _ranges(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(firsts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
 
 
-_latest: dict[str, WindowIndex] = {}
-
-
 def _index(name: str, items) -> WindowIndex:
     """This worker's index of the broadcast items; only the latest one is kept."""
-    if name not in _latest:
-        _latest.clear()
-        _latest[name] = WindowIndex(items.value)
-    return _latest[name]
+    return kept("windows", name, lambda: WindowIndex(items.value))
 
 
 def merge_ranges(ranges: list[tuple[int, int]]) -> list[dict]:

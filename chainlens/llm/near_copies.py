@@ -15,7 +15,6 @@ many texts share doesn't bring them together unless it makes up most of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.llm.shingles import mix, shingles
-from chainlens.llm.workers import ship_package, texts_of
+from chainlens.llm.workers import forget_unused, ship_package, texts_of
 from chainlens.operators.components import connected_components
 from chainlens.session import materialize, scratch_scope
 
@@ -121,6 +120,7 @@ def described(rows: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
                "short binary, part bigint, bit bigint")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_unused()
         total, id_type = np.zeros(1 << COMMON_BITS, np.int32), pa.null()
         for batch in batches:
             told, id_type = [], batch[0].type
@@ -146,7 +146,6 @@ def described(rows: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
     return found.where("part IS NULL").drop("part", "bit"), parts
 
 
-@lru_cache(1)
 def _unpacked(parts: bytes) -> np.ndarray:
     return np.unpackbits(np.frombuffer(parts, np.uint8), bitorder="little").astype(bool)
 
@@ -156,6 +155,7 @@ def offered_keys(texts: DataFrame, limit: Similarity, parts: np.ndarray) -> Data
     common_bits = texts.sparkSession.sparkContext.broadcast(parts.tobytes())
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_unused()
         common, seen = _unpacked(common_bits.value), set()
         for batch in batches:
             for some in texts_of(batch[0]):
